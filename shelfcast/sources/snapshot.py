@@ -1,0 +1,180 @@
+"""Snapshot tables: replace a whole table, or one slice of it, so that readers never see
+a half-written state.
+
+A snapshot table is a directory holding Parquet data directories and a log of
+manifests::
+
+    <table>/data/<write id>/...            rows of one write, optionally split by slice
+    <table>/_log/version=<n>/part-*.txt    manifest n: schema and the data parts to read
+
+Every write first puts its rows into a fresh data directory, then commits by adding
+the next manifest. Until the manifest exists readers keep reading the previous version,
+so a failed or interrupted write leaves the table as it was and a rerun starts clean.
+Data is never rewritten in place; replacing slice ``p`` writes only the new rows of
+``p`` and records that earlier parts no longer contribute to ``p``. Old data
+directories stay on disk for readers that still hold an earlier version.
+
+One writer per table at a time is assumed; a second commit of the same version fails.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LOG_DIR = "_log"
+DATA_DIR = "data"
+
+
+class TableExists(ValueError):
+    """The target of ``create_table`` already holds a snapshot table."""
+
+
+class CommitConflict(RuntimeError):
+    """Two writers committed the same version of a snapshot table."""
+
+
+def _manifests(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.text(f"{path}/{LOG_DIR}")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
+
+
+def latest_manifest(spark: SparkSession, path: str) -> dict | None:
+    """The newest committed manifest of the table at ``path``, or None if there is none."""
+    log = _manifests(spark, path)
+    if log is None or "version" not in log.columns:
+        return None
+    rows = log.filter(F.col("version") == log.agg(F.max("version")).first()[0]).collect()
+    if not rows:
+        return None
+    if len(rows) > 1:
+        raise CommitConflict(f"{path}: version {rows[0]['version']} was committed twice")
+    manifest = json.loads(rows[0]["value"])
+    manifest["version"] = int(rows[0]["version"])
+    return manifest
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return latest_manifest(spark, path) is not None
+
+
+def _schema(manifest: dict) -> T.StructType:
+    return T.StructType.fromJson(json.loads(manifest["schema"]))
+
+
+def _read_parts(spark: SparkSession, path: str, manifest: dict) -> DataFrame:
+    schema = _schema(manifest)
+    slice_column = manifest.get("slice_column")
+    result = spark.createDataFrame([], schema)
+    for part in manifest["parts"]:
+        rows = spark.read.schema(schema).parquet(f"{path}/{part['path']}")
+        if slice_column and part.get("only") is not None:
+            rows = rows.filter(F.col(slice_column).isin(part["only"]))
+        if slice_column and part.get("exclude"):
+            rows = rows.filter(~F.col(slice_column).isin(part["exclude"]))
+        result = result.unionByName(rows.select(*schema.fieldNames()))
+    return result
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the newest committed version of the snapshot table at ``path``."""
+    manifest = latest_manifest(spark, path)
+    if manifest is None:
+        raise FileNotFoundError(f"no snapshot table at {path}")
+    return _read_parts(spark, path, manifest)
+
+
+def _conform(df: DataFrame, schema: T.StructType, path: str) -> DataFrame:
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    for field in schema.fields:
+        if actual.get(field.name) != field.dataType:
+            raise ValueError(
+                f"{path}: rows need column {field.name} {field.dataType.simpleString()}"
+            )
+    return df.select(*schema.fieldNames())
+
+
+def _write_data(df: DataFrame, path: str, slice_column: str | None) -> str:
+    relative = f"{DATA_DIR}/{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if slice_column:
+        writer = writer.partitionBy(slice_column)
+    writer.parquet(f"{path}/{relative}")
+    return relative
+
+
+def _commit(spark: SparkSession, path: str, manifest: dict, version: int) -> None:
+    body = {k: v for k, v in manifest.items() if k != "version"}
+    (
+        spark.createDataFrame([(json.dumps(body),)], "value string")
+        .coalesce(1)
+        .write.mode("errorifexists")
+        .text(f"{path}/{LOG_DIR}/version={version}")
+    )
+
+
+def create_table(df: DataFrame, path: str, slice_column: str | None = None) -> None:
+    """Create a snapshot table at ``path`` holding the rows of ``df`` as version 1."""
+    spark = df.sparkSession
+    if latest_manifest(spark, path) is not None:
+        raise TableExists(f"a snapshot table already exists at {path}")
+    if slice_column and slice_column not in df.columns:
+        raise ValueError(f"slice column {slice_column} is not a column of the rows")
+    part = _write_data(df, path, slice_column)
+    manifest = {
+        "schema": df.schema.json(),
+        "slice_column": slice_column,
+        "parts": [{"path": part, "only": None, "exclude": []}],
+    }
+    _commit(spark, path, manifest, 1)
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace every row of the table at ``path`` with the rows of ``df``."""
+    spark = df.sparkSession
+    manifest = latest_manifest(spark, path)
+    if manifest is None:
+        raise FileNotFoundError(f"no snapshot table at {path}")
+    rows = _conform(df, _schema(manifest), path)
+    part = _write_data(rows, path, manifest.get("slice_column"))
+    manifest["parts"] = [{"path": part, "only": None, "exclude": []}]
+    _commit(spark, path, manifest, manifest["version"] + 1)
+
+
+def replace_slice(df: DataFrame, path: str, value: int | str) -> None:
+    """Make ``df`` the whole content of slice ``value``; every other slice is kept.
+
+    The slice column of the new rows is set to ``value``. With no rows the slice
+    becomes empty.
+    """
+    spark = df.sparkSession
+    manifest = latest_manifest(spark, path)
+    if manifest is None:
+        raise FileNotFoundError(f"no snapshot table at {path}")
+    schema = _schema(manifest)
+    slice_column = manifest.get("slice_column")
+    if not slice_column:
+        raise ValueError(f"{path} is not split into slices")
+    slice_type = schema[slice_column].dataType
+    rows = _conform(df.withColumn(slice_column, F.lit(value).cast(slice_type)), schema, path)
+    kept = []
+    for part in manifest["parts"]:
+        if part.get("only") is not None:
+            only = [v for v in part["only"] if v != value]
+            if only:
+                kept.append({**part, "only": only})
+        else:
+            exclude = sorted(set(part.get("exclude", [])) | {value}, key=str)
+            kept.append({**part, "exclude": exclude})
+    kept.append({"path": _write_data(rows, path, slice_column), "only": [value], "exclude": []})
+    manifest["parts"] = kept
+    _commit(spark, path, manifest, manifest["version"] + 1)
