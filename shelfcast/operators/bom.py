@@ -122,6 +122,7 @@ def walk_levels(
     else:
         frontier = roots.select("product_id", "node_id", "quantity", F.lit(1).cast("bigint").alias("paths"))
     level = frontier.withColumn("defect", F.lit(False))
+    previous = frontier
     depth = 0
     while True:
         level.write.mode("errorifexists").parquet(f"{base}/depth={depth}")
@@ -130,10 +131,13 @@ def walk_levels(
             F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("defect"), True)).alias("defects")
         ).first()
         if stats["defects"]:
-            bad = written.filter(F.col("defect"))
+            bad = previous.join(
+                follow.filter(_defect(F.col("child_id"), F.col("num"))),
+                previous["node_id"] == follow["parent_id"],
+            )
             raise BomDefect(
-                "a reachable BOM edge has a NULL child or quantity; "
-                f"(root, node) at depth {depth}: {_sample(bad, ['product_id', 'node_id'])}"
+                "reachable BOM edges with a NULL child or quantity; (root, parent, child, "
+                f"quantity): {_sample(bad, ['product_id', 'parent_id', 'child_id', 'num'])}"
             )
         if stats["rows"] == 0 or (stop_at is not None and depth >= stop_at):
             break
@@ -143,6 +147,7 @@ def walk_levels(
                 f"sample (root, node): {_sample(written, ['product_id', 'node_id'])}"
             )
         frontier = written.drop("defect")
+        previous = frontier
         step = frontier.join(follow, frontier["node_id"] == follow["parent_id"])
         depth += 1
         if with_paths:
