@@ -104,8 +104,7 @@ def baseline_forecast(spark: SparkSession, tables: str) -> DataFrame:
 
 def _feature_inputs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     sales = _sales(spark, tables)
-    daily = forecast.forecast_daily(sales, DEFAULTS)
-    routed = forecast.routed_products(_products(spark, tables), daily, DEFAULTS)
+    daily, routed = forecast.prepare_run(_products(spark, tables), forecast.forecast_daily(sales, DEFAULTS), DEFAULTS)
     return sales, daily, routed
 
 

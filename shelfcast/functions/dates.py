@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_ONLY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SALE_DAY_PATTERN = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+)
 
 STAMP_FORMAT = "%Y-%m-%d %H:%M:%S"
 
@@ -28,14 +29,13 @@ def as_date(value: str | dt.date) -> dt.date:
 
 
 def parse_sale_day(text: Column) -> Column:
-    """Calendar date of a stored sales day, or NULL when the text has another form."""
-    return F.when(
-        text.rlike(DATE_ONLY_PATTERN),
-        F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))),
-    ).when(
-        text.rlike(DATE_TIME_PATTERN),
-        F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))),
-    )
+    """Calendar date of a stored sales day, or NULL when the text has another form.
+
+    One regular expression fixes the layout and the ranges of hour, minute and second;
+    the cast of the first ten characters then rejects impossible dates such as
+    2024-02-30.
+    """
+    return F.when(text.rlike(SALE_DAY_PATTERN), F.substring(text, 1, 10).try_cast("date"))
 
 
 def stored_day_range(text: Column, begin: dt.date, end: dt.date) -> Column:

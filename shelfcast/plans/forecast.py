@@ -38,6 +38,7 @@ from shelfcast.operators.features import (
     series_points,
 )
 from shelfcast.operators.regression import fit_models, score
+from shelfcast.scratch import materialize
 
 DEFAULT_AS_OF = dt.date(2024, 3, 23)
 
@@ -83,6 +84,21 @@ def routed_products(products: DataFrame, daily: DataFrame, params: ForecastParam
     return route_products(activity, params.min_active)
 
 
+def prepare_run(
+    products: DataFrame, daily: DataFrame, params: ForecastParams
+) -> tuple[DataFrame, DataFrame]:
+    """Write the per-day aggregate and the routed catalog once, for every later branch.
+
+    Both feed several branches of the plan (activity, series keys, features, labels,
+    baseline). Column pruning makes those branches differ, so Spark would otherwise scan
+    and aggregate the sales table once per branch. Both tables are far smaller than the
+    sales table: one row per (product, pt, day) and one per catalog row.
+    """
+    daily = materialize(daily, "sales-daily")
+    routed = materialize(routed_products(products, daily, params), "routed-products")
+    return daily, routed
+
+
 def regression_points(
     daily: DataFrame, routed: DataFrame, params: ForecastParams, horizons: Sequence[int] | None = None
 ) -> DataFrame:
@@ -160,8 +176,7 @@ def forecast_records(routed: DataFrame, regression: DataFrame, params: ForecastP
 def sales_forecast(products: DataFrame, sales: DataFrame, params: ForecastParams) -> DataFrame:
     """Forecast records for every valid catalog row (repeated catalog rows repeat)."""
     params = params.validated()
-    daily = forecast_daily(sales, params)
-    routed = routed_products(products, daily, params)
+    daily, routed = prepare_run(products, forecast_daily(sales, params), params)
     return forecast_records(routed, regression_results(daily, routed, params), params)
 
 
@@ -236,8 +251,7 @@ def forecast_route_summary(forecast: DataFrame) -> DataFrame:
 def regression_vs_baseline(products: DataFrame, sales: DataFrame, params: ForecastParams) -> DataFrame:
     """Each regression series' forecast beside the baseline it would otherwise get."""
     params = params.validated()
-    daily = forecast_daily(sales, params)
-    routed = routed_products(products, daily, params)
+    daily, routed = prepare_run(products, forecast_daily(sales, params), params)
     results = regression_results(daily, routed, params)
     activity = (
         routed.filter(F.col("result_type") == 1)
@@ -264,8 +278,7 @@ def forecast_multi_horizon(
     for h in horizons:
         params.replace(horizon=h).validated()
     params = params.validated()
-    daily = forecast_daily(sales, params, horizons)
-    routed = routed_products(products, daily, params)
+    daily, routed = prepare_run(products, forecast_daily(sales, params, horizons), params)
     regression = regression_results(daily, routed, params, horizons).select(
         "product_id", "pt", "horizon", F.lit(1).alias("result_type"), "prediction"
     )
@@ -292,8 +305,7 @@ def regression_step_sweep(
     for s in steps:
         params.replace(step_size=s).validated()
     params = params.validated()
-    daily = forecast_daily(sales, params)
-    routed = routed_products(products, daily, params)
+    daily, routed = prepare_run(products, forecast_daily(sales, params), params)
     return regression_results(daily, routed, params, steps=steps).select(
         "product_id", "pt", "step_size", "prediction", "mse", "iterations_used"
     )
@@ -308,9 +320,9 @@ def forecast_backtest(products: DataFrame, sales: DataFrame, params: ForecastPar
     cutoff = params.as_of - dt.timedelta(days=params.horizon)
     replay = params.replace(as_of=cutoff)
     outcome_end = cutoff + dt.timedelta(days=params.horizon)
-    daily = daily_sales(sales, history_begin(cutoff, params.horizon), outcome_end)
+    daily = materialize(daily_sales(sales, history_begin(cutoff, params.horizon), outcome_end), "sales-daily")
     history = daily.filter(F.col("sale_date") < F.lit(cutoff))
-    routed = routed_products(products, history, replay)
+    routed = materialize(routed_products(products, history, replay), "routed-products")
     forecast = forecast_records(routed, regression_results(history, routed, replay), replay)
     series = forecast.select("product_id", "pt", "result_type", "prediction").dropDuplicates(
         ["product_id", "pt"]
