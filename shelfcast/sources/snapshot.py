@@ -53,10 +53,10 @@ def latest_manifest(spark: SparkSession, path: str) -> dict | None:
     log = _manifests(spark, path)
     if log is None or "version" not in log.columns:
         return None
-    rows = log.filter(F.col("version") == log.agg(F.max("version")).first()[0]).collect()
+    rows = log.orderBy(F.col("version").desc()).limit(2).collect()
     if not rows:
         return None
-    if len(rows) > 1:
+    if len(rows) > 1 and rows[0]["version"] == rows[1]["version"]:
         raise CommitConflict(f"{path}: version {rows[0]['version']} was committed twice")
     manifest = json.loads(rows[0]["value"])
     manifest["version"] = int(rows[0]["version"])
@@ -178,3 +178,22 @@ def replace_slice(df: DataFrame, path: str, value: int | str) -> None:
     kept.append({"path": _write_data(rows, path, slice_column), "only": [value], "exclude": []})
     manifest["parts"] = kept
     _commit(spark, path, manifest, manifest["version"] + 1)
+
+
+def merge_by_key(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Make the rows of ``df`` current: earlier rows with the same ``keys`` are replaced.
+
+    Rows whose key does not occur in ``df`` are kept. Creates the table when it does not
+    exist. Merging the same rows twice leaves the same table.
+    """
+    spark = df.sparkSession
+    manifest = latest_manifest(spark, path)
+    if manifest is None:
+        create_table(df, path)
+        return
+    rows = _conform(df, _schema(manifest), path)
+    prior = _read_parts(spark, path, manifest)
+    merged = prior.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+    part = _write_data(merged, path, manifest.get("slice_column"))
+    manifest["parts"] = [{"path": part, "only": None, "exclude": []}]
+    _commit(spark, path, manifest, manifest["version"] + 1)

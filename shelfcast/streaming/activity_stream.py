@@ -42,19 +42,21 @@ def activity_updates(sales: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def merge_activity(updates: DataFrame, table_path: str) -> None:
-    """Make the given per-product totals current in the result table."""
-    spark = updates.sparkSession
+    """Make the given per-product totals current in the result table.
+
+    The micro-batch rows are read twice by the merge (their keys and their values), so
+    they are persisted for the call; otherwise the batch's stateful aggregation would run
+    twice.
+    """
     rows = updates.select(
         "product_id",
         F.col("active_rows").cast("bigint").alias("active_rows"),
         F.coalesce(F.col("sales_14d"), F.lit(0.0)).alias("sales_14d"),
-    )
-    if not snapshot.table_exists(spark, table_path):
-        snapshot.create_table(rows, table_path)
-        return
-    prior = snapshot.read_table(spark, table_path)
-    kept = prior.join(rows.select("product_id"), "product_id", "left_anti")
-    snapshot.replace_table(kept.unionByName(rows), table_path)
+    ).persist()
+    try:
+        snapshot.merge_by_key(rows, table_path, ["product_id"])
+    finally:
+        rows.unpersist()
 
 
 def run_activity_stream(
