@@ -28,20 +28,24 @@ from shelfcast.sources import snapshot
 from shelfcast.sources.tables import read_products, read_report_rows, read_sales
 
 
+def _check_results(rows: DataFrame) -> None:
+    bad = rows.filter(~is_finite(F.col("result")) | F.col("result").isNull()).limit(5).collect()
+    if bad:
+        raise NonFiniteForecast(f"report rows without a finite result: {bad}")
+
+
 def replace_report(report: DataFrame, table_path: str, mode: str) -> DataFrame:
     """Replace every row of the report table with ``report``; ``mode`` must be 'replace_all'.
 
-    Rows are checked (finite ``result``) before the table is touched. Returns the table
-    read back after the commit.
+    The rows are written once into an uncommitted version and checked there (every
+    ``result`` finite); only then is the new version committed, so the table is never
+    touched by rows that fail. Returns the table read back after the commit.
     """
     if mode != "replace_all":
         raise ValueError("the report table only supports mode='replace_all'")
     spark = report.sparkSession
     rows = read_report_rows(spark, report)
-    bad = rows.filter(~is_finite(F.col("result")) | F.col("result").isNull()).limit(5).collect()
-    if bad:
-        raise NonFiniteForecast(f"report rows without a finite result: {bad}")
-    snapshot.replace_table(rows, table_path)
+    snapshot.replace_table(rows, table_path, check=_check_results)
     return snapshot.read_table(spark, table_path)
 
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -103,12 +104,24 @@ def _conform(df: DataFrame, schema: T.StructType, path: str) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
-def _write_data(df: DataFrame, path: str, slice_column: str | None) -> str:
+Check = Callable[[DataFrame], None]
+
+
+def _write_data(
+    df: DataFrame, path: str, slice_column: str | None, check: Check | None = None
+) -> str:
+    """Write rows into a fresh data folder; ``check`` may reject them before any commit.
+
+    ``check`` receives the written rows, read back, and raises to stop the write. The
+    rows are computed once: the check reads the written copy, not the original plan.
+    """
     relative = f"{DATA_DIR}/{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if slice_column:
         writer = writer.partitionBy(slice_column)
     writer.parquet(f"{path}/{relative}")
+    if check is not None:
+        check(df.sparkSession.read.schema(df.schema).parquet(f"{path}/{relative}"))
     return relative
 
 
@@ -138,23 +151,27 @@ def create_table(df: DataFrame, path: str, slice_column: str | None = None) -> N
     _commit(spark, path, manifest, 1)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace every row of the table at ``path`` with the rows of ``df``."""
+def replace_table(df: DataFrame, path: str, check: Check | None = None) -> None:
+    """Replace every row of the table at ``path`` with the rows of ``df``.
+
+    ``check``, if given, sees the new rows before the commit and may raise; the table is
+    then left as it was.
+    """
     spark = df.sparkSession
     manifest = latest_manifest(spark, path)
     if manifest is None:
         raise FileNotFoundError(f"no snapshot table at {path}")
     rows = _conform(df, _schema(manifest), path)
-    part = _write_data(rows, path, manifest.get("slice_column"))
+    part = _write_data(rows, path, manifest.get("slice_column"), check)
     manifest["parts"] = [{"path": part, "only": None, "exclude": []}]
     _commit(spark, path, manifest, manifest["version"] + 1)
 
 
-def replace_slice(df: DataFrame, path: str, value: int | str) -> None:
+def replace_slice(df: DataFrame, path: str, value: int | str, check: Check | None = None) -> None:
     """Make ``df`` the whole content of slice ``value``; every other slice is kept.
 
     The slice column of the new rows is set to ``value``. With no rows the slice
-    becomes empty.
+    becomes empty. ``check`` works as in ``replace_table``.
     """
     spark = df.sparkSession
     manifest = latest_manifest(spark, path)
@@ -175,7 +192,7 @@ def replace_slice(df: DataFrame, path: str, value: int | str) -> None:
         else:
             exclude = sorted(set(part.get("exclude", [])) | {value}, key=str)
             kept.append({**part, "exclude": exclude})
-    kept.append({"path": _write_data(rows, path, slice_column), "only": [value], "exclude": []})
+    kept.append({"path": _write_data(rows, path, slice_column, check), "only": [value], "exclude": []})
     manifest["parts"] = kept
     _commit(spark, path, manifest, manifest["version"] + 1)
 
