@@ -199,6 +199,11 @@ def forecast_backtest(spark: SparkSession, tables: str) -> DataFrame:
     return forecast.forecast_backtest(_products(spark, tables), _sales(spark, tables), DEFAULTS)
 
 
+def forecast_accuracy_by_route(spark: SparkSession, tables: str) -> DataFrame:
+    """Backtest errors per pt and route: does the regression beat the baseline?"""
+    return forecast.forecast_accuracy_by_route(forecast_backtest(spark, tables))
+
+
 def forecast_multi_horizon(spark: SparkSession, tables: str) -> DataFrame:
     """Forecasts of every valid series for 7, 14 and 30 days."""
     return forecast.forecast_multi_horizon(_products(spark, tables), _sales(spark, tables), DEFAULTS)

@@ -344,6 +344,25 @@ def forecast_backtest(products: DataFrame, sales: DataFrame, params: ForecastPar
     )
 
 
+def forecast_accuracy_by_route(backtest: DataFrame) -> DataFrame:
+    """Backtest accuracy per pt and route.
+
+    ``series`` counts the replayed series; ``mean_abs_error`` and ``mean_error`` (bias:
+    positive means over-forecast) average over them; ``weighted_abs_error`` is the sum of
+    absolute errors over the sum of absolute actual sales (NULL when nothing sold).
+    """
+    abs_error = F.abs(F.col("error"))
+    total_actual = F.sum(F.abs(F.col("actual")))
+    return backtest.groupBy("pt", "result_type").agg(
+        F.count(F.lit(1)).alias("series"),
+        F.sum("actual").alias("total_actual"),
+        F.sum("prediction").alias("total_prediction"),
+        F.avg(abs_error).alias("mean_abs_error"),
+        F.avg("error").alias("mean_error"),
+        F.when(total_actual > 0, F.sum(abs_error) / total_actual).alias("weighted_abs_error"),
+    )
+
+
 def material_demand_forecast(forecast: DataFrame, explosion: DataFrame) -> DataFrame:
     """Forecast demand per leaf material and pt: sum of prediction x units per product."""
     series = forecast.select("product_id", "pt", "prediction").dropDuplicates(["product_id", "pt"])
