@@ -76,11 +76,9 @@ def recent_positive_sales(spark: SparkSession, tables: str) -> DataFrame:
     return activity.recent_positive_sales(_sales(spark, tables), DEFAULTS.as_of)
 
 
-def _routed(spark: SparkSession, tables: str, daily: DataFrame | None = None) -> DataFrame:
-    sales = _sales(spark, tables)
-    daily = daily if daily is not None else activity.daily_sales(
-        sales, DEFAULTS.as_of - dt.timedelta(days=activity.ACTIVITY_DAYS), DEFAULTS.as_of
-    )
+def _routed(spark: SparkSession, tables: str) -> DataFrame:
+    begin = DEFAULTS.as_of - dt.timedelta(days=activity.ACTIVITY_DAYS)
+    daily = activity.daily_sales(_sales(spark, tables), begin, DEFAULTS.as_of)
     return forecast.routed_products(_products(spark, tables), daily, DEFAULTS)
 
 

@@ -45,8 +45,13 @@ FEATURE_NAMES = [
     "max_30d",
     "sum_30d",
 ]
-FEATURE_SPANS = [(1, "min"), (7, "min"), (7, "max"), (7, "sum"), (14, "min"), (14, "max"),
-                 (14, "sum"), (30, "min"), (30, "max"), (30, "sum")]
+# (days before the anchor, statistic) of each feature position, in FEATURE_NAMES order.
+FEATURE_SPANS = [
+    (1, "min"),
+    (7, "min"), (7, "max"), (7, "sum"),
+    (14, "min"), (14, "max"), (14, "sum"),
+    (30, "min"), (30, "max"), (30, "sum"),
+]
 LOOKBACK_DAYS = 30
 SERIES_KEYS = ["product_id", "pt"]
 POINT_KEYS = ["product_id", "pt", "horizon"]

@@ -12,6 +12,9 @@ SQL_FILES = sorted(Path(shelfcast.__file__).parent.rglob("*.sql"))
 LIBRARY_QUERIES = [p for p in SQL_FILES if hasattr(entrypoints, p.stem)]
 
 
+FORECAST_QUERIES = [p for p in LIBRARY_QUERIES if not p.stem.startswith(("bom_", "composition_", "material_"))]
+
+
 @pytest.mark.parametrize("sql_file", LIBRARY_QUERIES, ids=[p.stem for p in LIBRARY_QUERIES])
 @pytest.mark.parametrize("scale", ["sf0.001"])
 def test_query_matches_reference_sql(spark, data_root, sql_file, scale):
@@ -21,6 +24,14 @@ def test_query_matches_reference_sql(spark, data_root, sql_file, scale):
     assert_same_rows(actual, expected, rel=1e-7, abs_tol=1e-7)
 
 
+@pytest.mark.parametrize("sql_file", FORECAST_QUERIES, ids=[p.stem for p in FORECAST_QUERIES])
+def test_forecast_queries_match_on_dirty_tables(spark, data_root, sql_file):
+    tables = f"{data_root}/odd"
+    columns, expected = duckdb_rows(tables, sql_file.read_text())
+    actual = getattr(entrypoints, sql_file.stem)(spark, tables).select(*columns).collect()
+    assert_same_rows(actual, expected, rel=1e-7, abs_tol=1e-7)
+
+
 def test_every_sql_file_names_a_query():
     staged = {"material_requirements_job", "composition_slice_replace", "composition_upsert_by_root",
               "sales_activity_stream"}
