@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfcast.operators.bom_check import cycle_edges
 from shelfcast.scratch import scratch_path
 
 DEFAULT_MAX_DEPTH = 100
@@ -142,9 +143,11 @@ def walk_levels(
         if stats["rows"] == 0 or (stop_at is not None and depth >= stop_at):
             break
         if depth >= max_depth:
+            looped = cycle_edges(edges)
             raise BomCycle(
-                f"the BOM walk is still going after {max_depth} levels, which means a cycle; "
-                f"sample (root, node): {_sample(written, ['product_id', 'node_id'])}"
+                f"the BOM walk is still going after {max_depth} levels; edges on a cycle "
+                f"(parent, child): {_sample(looped, ['parent_id', 'child_id'])}; "
+                f"sample (root, node) still walking: {_sample(written, ['product_id', 'node_id'])}"
             )
         frontier = written.drop("defect")
         previous = frontier
