@@ -13,8 +13,9 @@ recover from the written level, and gives a cheap check per level. The number of
 jobs is proportional to the depth of the graph, not to the number of products.
 
 The walk fails, naming sample nodes, when it reaches an edge with a NULL child or a NULL
-quantity, and when it is still going after ``max_depth`` levels, which happens on a
-cycle of two or more nodes.
+quantity, and when it reaches a cycle of two or more nodes: that shows as a walk longer
+than the number of distinct parents (or than ``max_depth``), and the error names edges
+on the cycle.
 """
 
 from __future__ import annotations
@@ -124,6 +125,9 @@ def walk_levels(
         frontier = roots.select("product_id", "node_id", "quantity", F.lit(1).cast("bigint").alias("paths"))
     level = frontier.withColumn("defect", F.lit(False))
     previous = frontier
+    # Along an acyclic path every edge has a different parent, so no path is longer than
+    # the number of distinct parents; a walk that goes further has met a cycle.
+    longest_acyclic = parent_nodes(edges).count()
     depth = 0
     while True:
         level.write.mode("errorifexists").parquet(f"{base}/depth={depth}")
@@ -142,10 +146,10 @@ def walk_levels(
             )
         if stats["rows"] == 0 or (stop_at is not None and depth >= stop_at):
             break
-        if depth >= max_depth:
+        if depth > longest_acyclic or depth >= max_depth:
             looped = cycle_edges(edges)
             raise BomCycle(
-                f"the BOM walk is still going after {max_depth} levels; edges on a cycle "
+                f"the BOM walk is still going after {depth} levels; edges on a cycle "
                 f"(parent, child): {_sample(looped, ['parent_id', 'child_id'])}; "
                 f"sample (root, node) still walking: {_sample(written, ['product_id', 'node_id'])}"
             )

@@ -17,8 +17,8 @@ def test_hand_fixture_explosion(spark):
 
 
 def test_cycle_fails_naming_nodes(spark):
-    with pytest.raises(bom.BomCycle, match="cycle"):
-        bom.bom_explosion(bom_products(spark), bom_edges(spark, [("4", "1", 1.0)]), max_depth=20)
+    with pytest.raises(bom.BomCycle, match=r"edges on a cycle \(parent, child\): .*'4', '1'"):
+        bom.bom_explosion(bom_products(spark), bom_edges(spark, [("4", "1", 1.0)]))
 
 
 def test_reachable_null_child_or_quantity_fails(spark):
