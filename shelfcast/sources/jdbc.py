@@ -1,6 +1,6 @@
 """Replace-all write of a DataFrame into a relational table over JDBC.
 
-This is the shape of the original report sink: every earlier row is removed and the new
+This is the classic replace-all report sink: every earlier row is removed and the new
 rows are inserted in batches. Spark's JDBC writer does it with ``truncate`` (the table and
 its grants are kept) and ``batchsize``. The caller names the mode on purpose: replacing
 a whole shared report table is destructive. Truncate-and-insert is not atomic; prefer
