@@ -1,7 +1,13 @@
 """Table readers with schema checks, and the sinks that replace tables or slices."""
 
 from shelfcast.sources.jdbc import replace_jdbc_table
-from shelfcast.sources.snapshot import create_table, read_table, replace_slice, replace_table
+from shelfcast.sources.snapshot import (
+    create_table,
+    read_table,
+    replace_slice,
+    replace_slices,
+    replace_table,
+)
 from shelfcast.sources.tables import (
     BOM_EDGE_SCHEMA,
     COMPOSITION_SCHEMA,
@@ -34,5 +40,6 @@ __all__ = [
     "read_table",
     "replace_jdbc_table",
     "replace_slice",
+    "replace_slices",
     "replace_table",
 ]

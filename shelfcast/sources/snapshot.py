@@ -173,6 +173,21 @@ def replace_slice(df: DataFrame, path: str, value: int | str, check: Check | Non
     The slice column of the new rows is set to ``value``. With no rows the slice
     becomes empty. ``check`` works as in ``replace_table``.
     """
+    manifest = latest_manifest(df.sparkSession, path)
+    if manifest is None or not manifest.get("slice_column"):
+        raise ValueError(f"{path} is not a snapshot table split into slices")
+    slice_column = manifest["slice_column"]
+    slice_type = _schema(manifest)[slice_column].dataType
+    replace_slices(df.withColumn(slice_column, F.lit(value).cast(slice_type)), path, [value], check)
+
+
+def replace_slices(df: DataFrame, path: str, values: list, check: Check | None = None) -> None:
+    """Make ``df`` the whole content of every slice in ``values``, in one commit.
+
+    Rows of ``df`` must carry slice values from ``values``; slices not listed are kept.
+    Only the new rows are written: earlier data stays where it is and simply stops
+    counting for the replaced slices.
+    """
     spark = df.sparkSession
     manifest = latest_manifest(spark, path)
     if manifest is None:
@@ -181,36 +196,18 @@ def replace_slice(df: DataFrame, path: str, value: int | str, check: Check | Non
     slice_column = manifest.get("slice_column")
     if not slice_column:
         raise ValueError(f"{path} is not split into slices")
-    slice_type = schema[slice_column].dataType
-    rows = _conform(df.withColumn(slice_column, F.lit(value).cast(slice_type)), schema, path)
+    rows = _conform(df, schema, path)
+    replaced = set(values)
     kept = []
     for part in manifest["parts"]:
         if part.get("only") is not None:
-            only = [v for v in part["only"] if v != value]
+            only = [v for v in part["only"] if v not in replaced]
             if only:
                 kept.append({**part, "only": only})
         else:
-            exclude = sorted(set(part.get("exclude", [])) | {value}, key=str)
+            exclude = sorted(set(part.get("exclude", [])) | replaced, key=str)
             kept.append({**part, "exclude": exclude})
-    kept.append({"path": _write_data(rows, path, slice_column, check), "only": [value], "exclude": []})
+    part = _write_data(rows, path, slice_column, check)
+    kept.append({"path": part, "only": sorted(replaced, key=str), "exclude": []})
     manifest["parts"] = kept
     _commit(spark, path, manifest, manifest["version"] + 1)
-
-
-def merge_by_key(df: DataFrame, path: str, keys: list[str]) -> None:
-    """Make the rows of ``df`` current: earlier rows with the same ``keys`` are replaced.
-
-    Rows whose key does not occur in ``df`` are kept. Creates the table when it does not
-    exist. Merging the same rows twice leaves the same table.
-    """
-    spark = df.sparkSession
-    manifest = latest_manifest(spark, path)
-    if manifest is None:
-        create_table(df, path)
-        return
-    rows = _conform(df, _schema(manifest), path)
-    prior = _read_parts(spark, path, manifest)
-    merged = prior.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-    part = _write_data(merged, path, manifest.get("slice_column"))
-    manifest["parts"] = [{"path": part, "only": None, "exclude": []}]
-    _commit(spark, path, manifest, manifest["version"] + 1)

@@ -7,7 +7,8 @@ state holds one row per product, which grows with the catalog, not with the sale
 
 Spark keeps the running totals in its state store under the checkpoint location; each
 micro-batch emits the totals of the products it changed, and ``foreachBatch`` merges
-them into a snapshot table by product. Merging totals (not increments) is idempotent,
+them into a snapshot table by product, rewriting only the hash buckets those products
+fall in. Merging totals (not increments) is idempotent,
 so a batch replayed after a restart leaves the same table: nothing is lost or counted
 twice.
 """
@@ -24,6 +25,8 @@ from shelfcast.operators.activity import ACTIVITY_DAYS, RECENT_DAYS
 from shelfcast.sources import snapshot
 from shelfcast.sources.tables import SALES_SCHEMA, check_schema
 
+DEFAULT_BUCKETS = 16
+
 
 def activity_updates(sales: DataFrame, as_of: dt.date) -> DataFrame:
     """Running ``active_rows`` and ``sales_14d`` per product over a (streaming) sales frame."""
@@ -41,24 +44,42 @@ def activity_updates(sales: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def merge_activity(updates: DataFrame, table_path: str) -> None:
+def merge_activity(updates: DataFrame, table_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Make the given per-product totals current in the result table.
 
-    The micro-batch rows are read twice by the merge (their keys and their values), so
-    they are persisted for the call; otherwise the batch's stateful aggregation would run
-    twice.
+    The table is split into ``buckets`` slices by a hash of ``product_id``; a batch
+    rewrites only the slices of the products it changed, in one commit, one file per
+    slice. The micro-batch
+    rows are read several times (bucket list, keys, values), so they are persisted for
+    the call; otherwise the batch's stateful aggregation would run again each time.
     """
+    spark = updates.sparkSession
     rows = updates.select(
         "product_id",
         F.col("active_rows").cast("bigint").alias("active_rows"),
         F.coalesce(F.col("sales_14d"), F.lit(0.0)).alias("sales_14d"),
+        F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int").alias("bucket"),
     ).persist()
     try:
-        snapshot.merge_by_key(rows, table_path, ["product_id"])
+        if not snapshot.table_exists(spark, table_path):
+            snapshot.create_table(rows.repartition(buckets, "bucket"), table_path, slice_column="bucket")
+            return
+        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        prior = snapshot.read_table(spark, table_path).filter(F.col("bucket").isin(touched))
+        kept = prior.join(rows.select("product_id"), "product_id", "left_anti")
+        merged = kept.unionByName(rows).repartition(len(touched), "bucket")
+        snapshot.replace_slices(merged, table_path, touched)
     finally:
         rows.unpersist()
 
 
+def read_activity(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current per-product activity: product_id, active_rows, sales_14d."""
+    return snapshot.read_table(spark, table_path).select("product_id", "active_rows", "sales_14d")
+
+
 def run_activity_stream(
     spark: SparkSession,
     source_dir: str,
@@ -88,4 +109,4 @@ def run_activity_stream(
     query.awaitTermination()
     if not snapshot.table_exists(spark, table_path):
         merge_activity(activity_updates(spark.createDataFrame([], SALES_SCHEMA), as_of), table_path)
-    return snapshot.read_table(spark, table_path)
+    return read_activity(spark, table_path)
