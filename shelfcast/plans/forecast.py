@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import day_range
+from shelfcast.functions.dates import as_date, day_range
 from shelfcast.functions.numbers import array_text, double_text, is_finite, round2_exact
 from shelfcast.operators.activity import (
     baseline_forecast,
@@ -55,6 +55,9 @@ class ForecastParams:
     tol: float = 0.001
     min_active: int = 20
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "as_of", as_date(self.as_of))
+
     def validated(self) -> "ForecastParams":
         if int(self.horizon) < 1:
             raise ValueError(f"horizon must be at least 1 day, got {self.horizon}")

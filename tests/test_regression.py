@@ -93,3 +93,9 @@ def test_matches_mllib_on_a_few_series(spark):
         )
         theta, _ = gradient_descent(x[None], y[None], np.array([0.1]), 100, 0.001)
         assert theta[0, :10] == pytest.approx(np.array(model.weights), abs=1e-9)
+
+
+def test_run_date_may_be_text():
+    import datetime as dt
+
+    assert ForecastParams(as_of="2024-03-23").as_of == dt.date(2024, 3, 23)
