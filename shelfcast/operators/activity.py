@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_range, stored_day_range
+from shelfcast.operators.joins import small_side
 
 ACTIVITY_DAYS = 30
 RECENT_DAYS = 14
@@ -127,9 +128,11 @@ def sales_input_audit(sales: DataFrame, products: DataFrame, as_of: dt.date) ->
     """Sales rows the forecast ignores or reads only partly, with the first reason that applies.
 
     Reasons in order: bad_date, unknown_product, null_count, non_positive,
-    not_before_as_of, pt_mismatch. Rows with none are not returned.
+    not_before_as_of, pt_mismatch. Rows with none are not returned. Every sales row is
+    matched with its catalog entry, so the catalog side is broadcast when its size allows
+    and the (possibly skewed) sales rows are not shuffled.
     """
-    catalog = products.groupBy("id").agg(F.collect_set("pt").alias("catalog_pts"))
+    catalog = small_side(products.groupBy("id").agg(F.collect_set("pt").alias("catalog_pts")))
     joined = sales.join(catalog, sales["product_id"] == catalog["id"], "left")
     reason = (
         F.when(F.col("sale_date").isNull(), "bad_date")

@@ -7,7 +7,10 @@ followed; repeated edge rows each count; zero and negative quantities pass throu
 All roots are expanded together, one level per iteration: the frontier
 ``(root, node, quantity, paths)`` is joined with the edges on ``node = parent`` and
 re-aggregated by ``(root, child)``, so paths that meet at a shared sub-assembly are
-merged instead of being walked again. Each level is written as a Parquet table under the
+merged instead of being walked again. The edge list is broadcast when a bounded count
+shows it is small, so a sub-assembly reached by many roots does not funnel their rows
+into one task; otherwise the join shuffles and adaptive execution splits skewed
+partitions. Each level is written as a Parquet table under the
 session's checkpoint folder and read back, which cuts the lineage, lets a lost executor
 recover from the written level, and gives a cheap check per level. The number of Spark
 jobs is proportional to the depth of the graph, not to the number of products.
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.operators.bom_check import cycle_edges
+from shelfcast.operators.joins import small_side
 from shelfcast.scratch import scratch_path
 
 DEFAULT_MAX_DEPTH = 100
@@ -112,10 +116,12 @@ def walk_levels(
     spark: SparkSession = roots.sparkSession
     base = scratch_path(spark, "bom-paths" if with_paths else "bom-levels")
     schema = PATH_SCHEMA if with_paths else LEVEL_SCHEMA
-    follow = edges.select(
-        F.col("product_id").alias("parent_id"),
-        F.col("composition_id").alias("child_id"),
-        F.col("composition_num").alias("num"),
+    follow = small_side(
+        edges.select(
+            F.col("product_id").alias("parent_id"),
+            F.col("composition_id").alias("child_id"),
+            F.col("composition_num").alias("num"),
+        )
     )
     if with_paths:
         frontier = roots.select(

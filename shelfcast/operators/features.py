@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_number, day_range
 from shelfcast.operators.activity import dated_sales
+from shelfcast.operators.joins import small_side
 
 SAMPLES = 30
 FEATURE_NAMES = [
@@ -74,7 +75,7 @@ def regression_series(routed: DataFrame) -> DataFrame:
 def series_history(sales: DataFrame, series: DataFrame, as_of: dt.date, horizon: int) -> DataFrame:
     """Sales rows of each series (pt matching exactly) in ``[T-H-59, T)``, NULL count as 0."""
     rows = dated_sales(sales, history_begin(as_of, horizon), as_of)
-    return rows.join(series, SERIES_KEYS, "left_semi").select(
+    return rows.join(small_side(series), SERIES_KEYS, "left_semi").select(
         "product_id", "pt", "sale_date", F.coalesce(F.col("count"), F.lit(0.0)).alias("count")
     )
 

@@ -56,3 +56,13 @@ def test_dirty_tables_keep_row_counts(spark, data_root, name):
 def test_reachable_defects_in_dirty_tables_stop_the_explosion(spark, data_root):
     with pytest.raises(BomDefect):
         entrypoints.bom_explosion(spark, f"{data_root}/odd")
+
+
+def test_small_side_is_broadcast_only_under_the_bound(spark):
+    from shelfcast.operators.joins import small_side
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    plan_small = big.join(small_side(small, max_rows=10), "k")._jdf.queryExecution().analyzed().toString()
+    plan_big = big.join(small_side(small, max_rows=9), "k")._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in plan_small.lower() and "broadcast" not in plan_big.lower()
