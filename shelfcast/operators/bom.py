@@ -116,13 +116,17 @@ def walk_levels(
     spark: SparkSession = roots.sparkSession
     base = scratch_path(spark, "bom-paths" if with_paths else "bom-levels")
     schema = PATH_SCHEMA if with_paths else LEVEL_SCHEMA
-    follow = small_side(
-        edges.select(
-            F.col("product_id").alias("parent_id"),
-            F.col("composition_id").alias("child_id"),
-            F.col("composition_num").alias("num"),
-        )
+    follow = edges.select(
+        F.col("product_id").alias("parent_id"),
+        F.col("composition_id").alias("child_id"),
+        F.col("composition_num").alias("num"),
     )
+    # One pass over the edges gives both the broadcast bound and the cycle guard: along
+    # an acyclic path every edge has a different parent, so no path is longer than the
+    # number of distinct parents, and a walk that goes further has met a cycle.
+    sizes = follow.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("parent_id").alias("parents")).first()
+    follow = small_side(follow, rows=sizes["rows"])
+    longest_acyclic = sizes["parents"]
     if with_paths:
         frontier = roots.select(
             "product_id", "node_id", F.array(F.col("node_id")).alias("path"), "quantity"
@@ -131,9 +135,6 @@ def walk_levels(
         frontier = roots.select("product_id", "node_id", "quantity", F.lit(1).cast("bigint").alias("paths"))
     level = frontier.withColumn("defect", F.lit(False))
     previous = frontier
-    # Along an acyclic path every edge has a different parent, so no path is longer than
-    # the number of distinct parents; a walk that goes further has met a cycle.
-    longest_acyclic = parent_nodes(edges).count()
     depth = 0
     while True:
         level.write.mode("errorifexists").parquet(f"{base}/depth={depth}")

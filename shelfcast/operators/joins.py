@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_ROWS = 2_000_000
 
 
-def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    rows = df.limit(max_rows + 1).count()
+def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    ``rows`` passes a row count the caller already has, saving the bounded count.
+    """
+    if rows is None:
+        rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
