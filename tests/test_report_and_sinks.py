@@ -143,3 +143,15 @@ def test_change_report(spark):
               materials.composition_change_report(bom_products(spark), bom_edges(spark), stored).collect()}
     assert report == {(1, 4): "same", (1, 9): "changed", (42, 4): "removed", (2, 4): "added",
                       (5, 5): "added", (6, 6): "added", (7, 4): "added"}
+
+
+def test_replace_several_slices_in_one_commit(spark, workdir):
+    table = f"{workdir}/sliced"
+    prior = [(1, 1, 1.0, 0), (2, 2, 2.0, 1), (3, 3, 3.0, 2), (4, 4, 4.0, 2)]
+    snapshot.create_table(spark.createDataFrame(prior, COMPOSITION_SCHEMA), table, slice_column="pt")
+    new = spark.createDataFrame([(5, 5, 5.0, 1), (6, 6, 6.0, 2)], COMPOSITION_SCHEMA)
+    snapshot.replace_slices(new, table, [1, 2])
+    assert _rows(snapshot.read_table(spark, table)) == [(1, 1, 1.0, 0), (5, 5, 5.0, 1), (6, 6, 6.0, 2)]
+    snapshot.replace_slices(spark.createDataFrame([(7, 7, 7.0, 2)], COMPOSITION_SCHEMA), table, [2])
+    assert _rows(snapshot.read_table(spark, table)) == [(1, 1, 1.0, 0), (5, 5, 5.0, 1), (7, 7, 7.0, 2)]
+    assert snapshot.latest_manifest(spark, table)["version"] == 3
