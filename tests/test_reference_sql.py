@@ -33,6 +33,4 @@ def test_forecast_queries_match_on_dirty_tables(spark, data_root, sql_file):
 
 
 def test_every_sql_file_names_a_query():
-    staged = {"material_requirements_job", "composition_slice_replace", "composition_upsert_by_root",
-              "sales_activity_stream"}
-    assert {p.stem for p in SQL_FILES} - {p.stem for p in LIBRARY_QUERIES} <= staged
+    assert {p.stem for p in SQL_FILES} == {p.stem for p in LIBRARY_QUERIES}
