@@ -1,59 +1,78 @@
 """Forward and backward recursions over many chains at once, for models with hidden states.
 
-Positions of all chains lie in one array; ``starts`` and ``lengths`` tell where each
-chain lies, longest first. All chains take a step together, and drop out at their end.
+All chains take a step together. Their positions are laid out step by step, the longest
+chains first, so that the chains still running at a step are a stretch of memory.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
 
-def longest_first(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(order, starts, lengths) of chains that lie one after another, without the empty ones."""
-    starts = np.cumsum(lengths) - lengths
-    order = np.argsort(-lengths, kind="stable")
-    order = order[: np.count_nonzero(lengths)]
-    return order, starts[order], lengths[order]
+@dataclass
+class Layout:
+    """Where the positions of chains go that lie one after another."""
 
+    order: np.ndarray  # the position that lies at each place
+    active: list[int]  # chains that reach each step
+    places: list[int]  # where each step begins
 
-def _steps(lengths: np.ndarray) -> np.ndarray:
-    """How many chains reach each step."""
-    reach = np.bincount(lengths, minlength=int(lengths.max(initial=0)) + 1)
-    return np.cumsum(reach[::-1])[::-1][1:]
+    @staticmethod
+    def of(lengths: np.ndarray) -> Layout:
+        """The layout of chains with these lengths; empty ones are left out."""
+        starts = np.cumsum(lengths) - lengths
+        longest = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+        reach = np.bincount(lengths[longest], minlength=1)
+        active = np.cumsum(reach[::-1])[::-1][1:]
+        places = np.cumsum(active) - active
+        step = np.repeat(np.arange(len(active)), active)
+        chain = np.arange(len(step)) - places[step]
+        return Layout(starts[longest][chain] + step, active.tolist(), places.tolist())
 
+    def restored(self, values: np.ndarray) -> np.ndarray:
+        """Values by place, back in the order of the positions."""
+        back = np.empty_like(values)
+        back[self.order] = values
+        return back
 
-def forward(
-    first: np.ndarray, moves: np.ndarray, emitted: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each position's state distribution given the chain up to it, and the scale taken out there.
 
-    ``emitted`` weighs the states at each position. The product of a chain's scales is
-    its total weight.
+def forward(first: np.ndarray, moves: np.ndarray, emitted: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
+    """Each place's state distribution given the chain up to it, and the scale taken out there.
+
+    ``emitted`` weighs the states at each place. The product of a chain's scales is its
+    total weight.
     """
     states, scales = np.empty_like(emitted), np.empty(len(emitted), emitted.dtype)
-    now = None
-    for t, active in enumerate(_steps(lengths)):
-        at = starts[:active] + t
-        now = (now[:active] @ moves if t else first) * emitted[at]
+    now = first
+    for n, at in zip(layout.active, layout.places, strict=True):
+        now = (now[:n] @ moves if at else first) * emitted[at : at + n]
         scale = now.sum(1)
-        now = now / scale[:, None]
-        states[at], scales[at] = now, scale
+        now /= scale[:, None]
+        states[at : at + n], scales[at : at + n] = now, scale
     return states, scales
 
 
-def backward(moves: np.ndarray, emitted: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Each position's weight of the rest of its chain by state, scaled to sum to one."""
-    rest = np.full_like(emitted, 1 / emitted.shape[1])
-    active = _steps(lengths)
-    for t in range(len(active) - 2, -1, -1):
-        at = starts[: active[t + 1]] + t
-        now = (emitted[at + 1] * rest[at + 1]) @ moves.T
-        rest[at] = now / now.sum(1, keepdims=True)
-    return rest
-
+def posterior(
+    states: np.ndarray, moves: np.ndarray, emitted: np.ndarray, layout: Layout
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each place's state distribution given the whole chain, and the expected number of moves between states.
 
-def both(states: np.ndarray, rest: np.ndarray) -> np.ndarray:
-    """State distributions given the whole chain."""
-    joint = states * rest
-    return joint / joint.sum(1, keepdims=True)
+    ``states`` are those of ``forward`` and are overwritten.
+    """
+    counts = np.zeros(moves.shape)
+    ahead = None
+    for n, at in zip(reversed(layout.active), reversed(layout.places), strict=True):
+        now = states[at : at + n]
+        rest = np.ones_like(now)
+        if ahead is not None:
+            running = now[: len(ahead)]
+            back = ahead @ moves.T
+            weight = np.einsum("ij,ij->i", running, back)
+            counts += (running / weight[:, None]).T @ ahead
+            rest[: len(ahead)] = back / back.sum(1, keepdims=True)
+        ahead = emitted[at : at + n] * rest
+        now *= rest
+        now /= now.sum(1, keepdims=True)
+    return states, counts * moves

@@ -132,7 +132,7 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary, texts: int) -> DataFrame:
                 above = found >> 20
                 classes = np.where(known, np.where(above > 0, above, found), -1 - found)
                 weights = log[place] if len(place) else np.zeros(0)
-                rare = Counter(w for w, k in zip(words, known.tolist(), strict=True) if not k)
+                rare = Counter(map(words.__getitem__, np.flatnonzero(~known).tolist()))
                 values = (
                     np.append(classes, END).astype("<u2").tobytes(), len(words) + 1, int(known.sum()) + (texts > 0),
                     float(weights.sum()) + end_log,
@@ -181,20 +181,15 @@ def _expected(encoded: DataFrame, model: HiddenMarkov) -> HiddenMarkov:
             if not len(seen):
                 continue
             lengths = np.array([min(WINDOW, n - at) for n in texts for at in range(0, n, WINDOW)], np.int64)
+            layout = chains.Layout.of(lengths)
+            seen = seen[layout.order]
             emitted = emissions[seen]
-            _, begins, sizes = chains.longest_first(lengths)
-            states, _ = chains.forward(first, moves, emitted, begins, sizes)
-            rest = chains.backward(moves, emitted, begins, sizes)
-            joint = chains.both(states, rest)
-            follows = np.ones(len(seen), bool)
-            follows[begins] = False
-            after = np.flatnonzero(follows)
-            ahead = (emitted * rest)[after]
-            weight = ((states[after - 1] @ moves) * ahead).sum(1, keepdims=True)
-            moves_ += moves * ((states[after - 1] / weight).T @ ahead)
-            starts_ += joint[begins].sum(0)
-            for k in range(STATES):
-                sums[:, k] += np.bincount(seen, joint[:, k], CLASSES)
+            states, _ = chains.forward(first, moves, emitted, layout)
+            joint, moved = chains.posterior(states, moves, emitted, layout)
+            moves_ += moved
+            starts_ += joint[: len(lengths)].sum(0)
+            for k, weights in enumerate(np.ascontiguousarray(joint.T)):
+                sums[:, k] += np.bincount(seen, weights, CLASSES)
         used = np.flatnonzero(sums.any(1))
         numbers = np.concatenate([used, CLASSES + np.arange(STATES + 1)])
         values = np.concatenate([sums[used], moves_, starts_[None]])
@@ -232,9 +227,10 @@ def _likelihoods(encoded: DataFrame, model: HiddenMarkov) -> DataFrame:
             data = batch.column("classes").to_pylist()
             lengths = np.array([len(x) // 2 for x in data], np.int64)
             seen = np.frombuffer(b"".join(data), "<u2")
-            order, begins, sizes = chains.longest_first(lengths)
-            _, scales = chains.forward(model.first, model.moves, model.emissions[seen], begins, sizes)
-            total = np.add.reduceat(np.log10(scales), np.cumsum(lengths) - lengths) if len(data) else np.zeros(0)
+            layout = chains.Layout.of(lengths)
+            _, scales = chains.forward(model.first, model.moves, model.emissions[seen[layout.order]], layout)
+            logs = layout.restored(np.log10(scales))
+            total = np.add.reduceat(logs, np.cumsum(lengths) - lengths) if len(data) else np.zeros(0)
             yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in keep), pa.array(total)], [*keep, "sequence"])
 
     return encoded.select(*keep, "classes").mapInArrow(

@@ -87,24 +87,21 @@ def fit_tagger(texts: list[bytes], labels: list[str], rounds: int = 60, seed: in
     features, starts = word_features(vocabulary)
     used, features = np.unique(features, return_inverse=True)
     owner = np.repeat(np.arange(len(vocabulary)), np.diff(np.append(starts, len(features))))
-    _, first, sizes = chains.longest_first(lengths)
     follows = np.ones(len(numbers), bool)
     follows[np.cumsum(lengths) - lengths] = False
     after = np.flatnonzero(follows)
     steps = np.zeros((count, count))
     np.add.at(steps, (truth[after - 1], truth[after]), 1)
-    onehot = np.eye(count)[truth]
+    layout = chains.Layout.of(lengths)
+    numbers, onehot = numbers[layout.order], np.eye(count)[truth[layout.order]]
     values = [np.zeros((len(used), count)), np.zeros((count, count))]
     means, squares = [np.zeros_like(x) for x in values], [np.zeros_like(x) for x in values]
     for turn in range(1, rounds + 1):
         scores = np.add.reduceat(values[0][features], starts, axis=0)[numbers]
         emitted, moves = np.exp(scores - scores.max(1, keepdims=True)), np.exp(values[1])
-        states, _ = chains.forward(np.ones(count), moves, emitted, first, sizes)
-        rest = chains.backward(moves, emitted, first, sizes)
-        error = chains.both(states, rest) - onehot
-        ahead = (emitted * rest)[after]
-        weight = np.einsum("ni,ij,nj->n", states[after - 1], moves, ahead)
-        expected = moves * ((states[after - 1] / weight[:, None]).T @ ahead)
+        states, _ = chains.forward(np.ones((1, count)), moves, emitted, layout)
+        joint, expected = chains.posterior(states, moves, emitted, layout)
+        error = joint - onehot
         by_word = np.stack([np.bincount(numbers, error[:, k], len(vocabulary)) for k in range(count)], 1)[owner]
         slope = np.stack([np.bincount(features, by_word[:, k], len(used)) for k in range(count)], 1)
         for k, gradient in enumerate((slope + 0.1 * values[0], expected - steps + values[1])):
@@ -130,11 +127,11 @@ def word_distributions(tagger: WordTagger, texts: list[bytes]) -> tuple[np.ndarr
     vocabulary, numbers = _number(words)
     features, starts = word_features(vocabulary)
     scores = np.add.reduceat(tagger.weights[features], starts, axis=0)
-    emitted = np.maximum(np.exp(scores - scores.max(1, keepdims=True)), 1e-12)[numbers]
-    _, first, sizes_of = chains.longest_first(lengths)
-    start = np.ones(len(tagger.languages), np.float32)
-    states, _ = chains.forward(start, tagger.moves, emitted, first, sizes_of)
-    return chains.both(states, chains.backward(tagger.moves, emitted, first, sizes_of)), sizes
+    layout = chains.Layout.of(lengths)
+    emitted = np.maximum(np.exp(scores - scores.max(1, keepdims=True)), 1e-12)[numbers[layout.order]]
+    states, _ = chains.forward(np.ones((1, len(tagger.languages)), np.float32), tagger.moves, emitted, layout)
+    joint, _ = chains.posterior(states, tagger.moves, emitted, layout)
+    return layout.restored(joint), sizes
 
 
 def identify_languages(docs: DataFrame, parts: int = 5, held_out: int = 0, most: int = 600) -> DataFrame:
