@@ -18,6 +18,7 @@ import zlib
 from array import array
 from collections import deque
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,9 @@ SENTENCE_CUT, INNER_CUT = 8, 64
 STRIDE = 256
 #: Tokens that are laid out before cuts are chosen.
 BLOCK = 1 << 21
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+#: Marks that a tokenizer splits from a letter before them.
+CLOSING = frozenset(".,;:!?")
 
 
 class WordTokenizer:
@@ -45,6 +48,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         ends = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
         self.ends_sentence = np.array([x.removesuffix("</w>")[-1:] in {".", "!", "?"} for x in ends])
 
@@ -52,31 +56,47 @@ class WordTokenizer:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
         words = text.replace("\n", " ").split(" ")
         known = self.known
-        fresh = [x for x in dict.fromkeys(words) if x not in known]
+        fresh = set(words).difference(known)
         if fresh:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                fresh = list(dict.fromkeys(words))
-            for word, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+            if len(known) > CACHED_WORDS:  # words in use come back from the older half
+                self.older, self.known = known, {}
+                known, fresh = self.known, set(words)
+            for word in fresh.intersection(self.older):
+                known[word] = self.older[word]
+                fresh.discard(word)
+            # A word before a closing mark has the ids that it has by itself.
+            marked = {x for x in fresh if x[-1:] in CLOSING and x[-2:-1].isalpha()}
+            plain = list(fresh.difference(marked).union(y for x in marked for y in (x[:-1], x[-1])).difference(known))
+            for word, found in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False), strict=True):
+                known[word] = array("I", found.ids).tobytes()
+            for word in marked:
+                known[word] = known[word[:-1]] + known[word[-1]]
         return b"".join(map(known.__getitem__, words))
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer at ``path``, once per Python process, as tasks follow each other in it."""
+    return WordTokenizer(path)
+
+
 def cut_places(ids: np.ndarray, ends: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places where a sequence may end in the stream ``ids``, ascending, and the cost of each.
 
     ``ends`` has the positions after each document. No two places are further apart
     than ``STRIDE``.
     """
-    sentences = np.flatnonzero(ends_sentence[np.minimum(ids, len(ends_sentence) - 1)]) + 1
-    natural = np.union1d(sentences, ends)
+    marks = ends_sentence[ids]
+    marks[ends - 1] = True
+    natural = np.flatnonzero(marks) + 1
     before = np.concatenate(([0], natural[:-1]))
     extra = (natural - before - 1) // STRIDE
     starts = np.repeat(before, extra)
     steps = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + 1
     places = np.concatenate((natural, starts + steps * STRIDE))
     costs = np.full(len(places), INNER_CUT)
-    costs[: len(natural)] = np.where(np.isin(natural, ends), 0, SENTENCE_CUT)
+    costs[: len(natural)] = SENTENCE_CUT
+    costs[np.searchsorted(natural, ends)] = 0
     order = np.argsort(places, kind="stable")
     return places[order], costs[order]
 
@@ -145,7 +165,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: int = 2, w
         return pa.RecordBatch.from_arrays(arrays, names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordTokenizer(tokenizer)
+        coder = word_tokenizer(tokenizer)
         last = array("I", [end_id]).tobytes()
         number = TaskContext.get().partitionId() << 40
         entries: list[tuple[int | None, int, int, int, int]] = []
