@@ -40,7 +40,6 @@ def _parser() -> argparse.ArgumentParser:
     mat.add_argument("--products", required=True)
     mat.add_argument("--edges", required=True)
     mat.add_argument("--composition", required=True)
-    mat.add_argument("--max-depth", type=int, default=100)
     return parser
 
 
@@ -59,9 +58,7 @@ def main(argv: list[str] | None = None) -> int:
         ).validated()
         table = sales_forecast_job(spark, args.products, args.sales, args.report, params, args.task_id)
     else:
-        table = material_requirements_job(
-            spark, args.products, args.edges, args.composition, args.max_depth
-        )
+        table = material_requirements_job(spark, args.products, args.edges, args.composition)
     print(f"{args.job}: target now holds {table.count()} rows")
     return 0
 

@@ -16,9 +16,9 @@ recover from the written level, and gives a cheap check per level. The number of
 jobs is proportional to the depth of the graph, not to the number of products.
 
 The walk fails, naming sample nodes, when it reaches an edge with a NULL child or a NULL
-quantity, and when it reaches a cycle of two or more nodes: that shows as a walk longer
-than the number of distinct parents (or than ``max_depth``), and the error names edges
-on the cycle.
+quantity, and when it reaches a cycle of two or more nodes. Cycles are looked for among
+the nodes reached each time the depth doubles, and the error names edges on them; a walk
+without one goes on to its end, however deep.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ from shelfcast.operators.bom_check import cycle_edges
 from shelfcast.operators.joins import small_side
 from shelfcast.scratch import scratch_path
 
-DEFAULT_MAX_DEPTH = 100
+#: Depth at which the walk first looks for a cycle; the next looks are at twice the depth.
+FIRST_CYCLE_CHECK = 128
 
 LEVEL_SCHEMA = T.StructType(
     [
@@ -61,7 +62,7 @@ class BomDefect(ValueError):
 
 
 class BomCycle(RuntimeError):
-    """The walk did not end within ``max_depth`` levels, normally because of a cycle."""
+    """The walk reached a cycle of two or more nodes."""
 
 
 def bom_edges(edges: DataFrame) -> DataFrame:
@@ -101,17 +102,18 @@ def _sample(df: DataFrame, columns: list[str], n: int = 5) -> str:
 def walk_levels(
     roots: DataFrame,
     edges: DataFrame,
-    max_depth: int = DEFAULT_MAX_DEPTH,
     stop_at: int | None = None,
     with_paths: bool = False,
+    count_paths: bool = False,
 ) -> DataFrame:
     """Every (root, node, depth) reached, with the summed quantity over paths of that depth.
 
     ``roots`` has ``product_id``, ``node_id`` and ``quantity``; ``edges`` comes from
     ``bom_edges``. Without ``with_paths`` rows are merged per (root, node, depth) and
-    carry ``paths``, the number of edge-row paths merged. With ``with_paths`` every path
-    is its own row and carries ``path``, the node texts from root to node. ``stop_at``
-    ends the walk after that depth.
+    carry ``paths``, with ``count_paths`` the number of edge-row paths merged, else NULL.
+    With ``with_paths`` every path is its own row and carries ``path``, the node texts
+    from root to node. ``stop_at`` ends the walk after that depth; only paths that get
+    there can then fail it, and cycles are walked like any other edges.
     """
     spark: SparkSession = roots.sparkSession
     base = scratch_path(spark, "bom-paths" if with_paths else "bom-levels")
@@ -132,7 +134,7 @@ def walk_levels(
             "product_id", "node_id", F.array(F.col("node_id")).alias("path"), "quantity"
         )
     else:
-        frontier = roots.select("product_id", "node_id", "quantity", F.lit(1).cast("bigint").alias("paths"))
+        frontier = roots.select("product_id", "node_id", "quantity", F.lit(1 if count_paths else None).cast("bigint").alias("paths"))
     level = frontier.withColumn("defect", F.lit(False))
     previous = frontier
     depth = 0
@@ -140,9 +142,11 @@ def walk_levels(
         level.write.mode("errorifexists").parquet(f"{base}/depth={depth}")
         written = spark.read.schema(T.StructType(schema.fields[:-1])).parquet(f"{base}/depth={depth}")
         stats = written.agg(
-            F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("defect"), True)).alias("defects")
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if("defect").alias("defects"),
+            F.count_if(F.size(F.array_distinct("path")) < F.size("path") if with_paths else F.lit(False)).alias("loops"),
         ).first()
-        if stats["defects"]:
+        if stats["defects"] and depth == (stop_at or depth):
             bad = previous.join(
                 follow.filter(_defect(F.col("child_id"), F.col("num"))),
                 previous["node_id"] == follow["parent_id"],
@@ -153,29 +157,36 @@ def walk_levels(
             )
         if stats["rows"] == 0 or (stop_at is not None and depth >= stop_at):
             break
-        if depth > longest_acyclic or depth >= max_depth:
+        looped = None
+        if stop_at is None and (stats["loops"] or depth > longest_acyclic):
             looped = cycle_edges(edges)
+        elif stop_at is None and depth >= FIRST_CYCLE_CHECK and depth & (depth - 1) == 0:
+            reached = spark.read.schema(schema).parquet(base).select(F.col("node_id").alias("parent_id"))
+            looped = cycle_edges(edges).join(reached, "parent_id", "left_semi")
+            looped = looped if looped.limit(1).count() else None
+        if looped is not None:
             raise BomCycle(
-                f"the BOM walk is still going after {depth} levels; edges on a cycle "
+                f"the BOM walk met a cycle within {depth} levels; edges on a cycle "
                 f"(parent, child): {_sample(looped, ['parent_id', 'child_id'])}; "
                 f"sample (root, node) still walking: {_sample(written, ['product_id', 'node_id'])}"
             )
-        frontier = written.drop("defect")
-        previous = frontier
-        step = frontier.join(follow, frontier["node_id"] == follow["parent_id"])
+        previous = written.drop("defect")
+        step = written.withColumnRenamed("defect", "met").join(follow, F.col("node_id") == F.col("parent_id"))
         depth += 1
+        if stop_at is not None and depth < stop_at:
+            step = step.filter(F.col("child_id").isNotNull())
+        step = step.withColumn("defect", F.col("met") | _defect(F.col("child_id"), F.col("num")))
         if with_paths:
             level = step.select(
                 "product_id",
                 F.coalesce(F.col("child_id"), F.col("parent_id")).alias("node_id"),
                 F.concat(F.col("path"), F.array(F.col("child_id"))).alias("path"),
                 (F.col("quantity") * F.col("num")).alias("quantity"),
-                _defect(F.col("child_id"), F.col("num")).alias("defect"),
+                "defect",
             )
         else:
             level = (
-                step.withColumn("defect", _defect(F.col("child_id"), F.col("num")))
-                .groupBy("product_id", F.coalesce(F.col("child_id"), F.col("parent_id")).alias("node_id"))
+                step.groupBy("product_id", F.coalesce(F.col("child_id"), F.col("parent_id")).alias("node_id"))
                 .agg(
                     F.sum(F.col("quantity") * F.col("num")).alias("quantity"),
                     F.sum("paths").alias("paths"),
@@ -188,12 +199,12 @@ def walk_levels(
 def bom_levels(
     products: DataFrame,
     edges: DataFrame,
-    max_depth: int = DEFAULT_MAX_DEPTH,
     stop_at: int | None = None,
     with_paths: bool = False,
+    count_paths: bool = False,
 ) -> DataFrame:
     """``walk_levels`` from every catalog product over the edges the explosion follows."""
-    return walk_levels(bom_roots(products), bom_edges(edges), max_depth, stop_at, with_paths)
+    return walk_levels(bom_roots(products), bom_edges(edges), stop_at, with_paths, count_paths)
 
 
 def mark_leaves(levels: DataFrame, edges: DataFrame) -> DataFrame:
@@ -209,9 +220,9 @@ def leaves_by_depth(levels: DataFrame, edges: DataFrame) -> DataFrame:
     return levels.join(parents, levels["node_id"] == parents["parent_id"], "left_anti")
 
 
-def bom_explosion(products: DataFrame, edges: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def bom_explosion(products: DataFrame, edges: DataFrame) -> DataFrame:
     """Total units of each leaf per one unit of each catalog product: (root, leaf, quantity)."""
-    leaves = leaves_by_depth(bom_levels(products, edges, max_depth), edges)
+    leaves = leaves_by_depth(bom_levels(products, edges), edges)
     return leaves.groupBy("product_id", F.col("node_id").alias("composition_id")).agg(
         F.sum("quantity").alias("composition_num")
     )
@@ -224,9 +235,9 @@ def bom_where_used(explosion: DataFrame) -> DataFrame:
     )
 
 
-def bom_depth(products: DataFrame, edges: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def bom_depth(products: DataFrame, edges: DataFrame) -> DataFrame:
     """Per root: longest root-to-leaf path, distinct leaves and number of paths."""
-    leaves = leaves_by_depth(bom_levels(products, edges, max_depth), edges)
+    leaves = leaves_by_depth(bom_levels(products, edges, count_paths=True), edges)
     return leaves.groupBy("product_id").agg(
         F.max("depth").cast("int").alias("max_depth"),
         F.countDistinct("node_id").alias("leaf_count"),
@@ -234,9 +245,9 @@ def bom_depth(products: DataFrame, edges: DataFrame, max_depth: int = DEFAULT_MA
     )
 
 
-def bom_paths(products: DataFrame, edges: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def bom_paths(products: DataFrame, edges: DataFrame) -> DataFrame:
     """Every root-to-leaf path with the product of its edge quantities."""
-    leaves = leaves_by_depth(bom_levels(products, edges, max_depth, with_paths=True), edges)
+    leaves = leaves_by_depth(bom_levels(products, edges, with_paths=True), edges)
     return leaves.select(
         "product_id",
         F.col("node_id").alias("composition_id"),

@@ -231,7 +231,10 @@ def forecast_report(
     ).otherwise(F.concat(F.lit("近两周销量："), double_text(F.col("sales"))))
     return forecast.select(
         params_text.alias("params"),
-        round2_exact(F.col("prediction")).alias("result"),
+        F.when(
+            ~is_finite(F.col("prediction")),
+            F.raise_error(F.concat(F.lit("the forecast is not a finite number for SKU "), F.col("sku"))).cast("double"),
+        ).otherwise(round2_exact(F.col("prediction"))).alias("result"),
         F.lit(task_id).alias("shell_task_id"),
         F.lit(finish_date).alias("finish_date"),
         remark.alias("remark"),

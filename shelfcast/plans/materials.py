@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.bom import DEFAULT_MAX_DEPTH, bom_explosion
+from shelfcast.operators.bom import bom_explosion
 from shelfcast.scratch import materialize
 from shelfcast.sources import snapshot
 from shelfcast.sources.tables import read_bom_edges, read_composition_rows, read_products
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 BOM_SLICE = 0
 
 
@@ -56,9 +56,9 @@ def check_integer_ids(rows: DataFrame) -> DataFrame:
     return rows.drop("composition_text")
 
 
-def new_slice_rows(products: DataFrame, edges: DataFrame, slice_value: int, max_depth: int) -> DataFrame:
+def new_slice_rows(products: DataFrame, edges: DataFrame, slice_value: int) -> DataFrame:
     """Explode, convert and check; the rows are materialised once before any write."""
-    rows = composition_rows(products, bom_explosion(products, edges, max_depth), slice_value)
+    rows = composition_rows(products, bom_explosion(products, edges), slice_value)
     rows = materialize(rows, "composition-rows")
     return check_integer_ids(rows)
 
@@ -69,7 +69,6 @@ def replace_composition_slice(
     edge_source,
     table_path: str,
     slice_value: int = BOM_SLICE,
-    max_depth: int = DEFAULT_MAX_DEPTH,
 ) -> DataFrame:
     """Replace slice ``slice_value`` of the composition table with a fresh explosion.
 
@@ -78,20 +77,20 @@ def replace_composition_slice(
     """
     products = read_products(spark, product_source)
     edges = read_bom_edges(spark, edge_source)
-    rows = new_slice_rows(products, edges, slice_value, max_depth)
+    rows = new_slice_rows(products, edges, slice_value)
     snapshot.replace_slice(rows.drop("pt"), table_path, slice_value)
     return snapshot.read_table(spark, table_path)
 
 
 def material_requirements_job(
-    spark: SparkSession, product_source, edge_source, table_path: str, max_depth: int = DEFAULT_MAX_DEPTH
+    spark: SparkSession, product_source, edge_source, table_path: str
 ) -> DataFrame:
     """The whole BOM run: explode every catalog product and replace slice 0."""
-    return replace_composition_slice(spark, product_source, edge_source, table_path, BOM_SLICE, max_depth)
+    return replace_composition_slice(spark, product_source, edge_source, table_path, BOM_SLICE)
 
 
 def upsert_composition_by_root(
-    spark: SparkSession, product_source, edge_source, table_path: str, max_depth: int = DEFAULT_MAX_DEPTH
+    spark: SparkSession, product_source, edge_source, table_path: str
 ) -> DataFrame:
     """Merge a BOM run into slice 0 root by root.
 
@@ -100,7 +99,7 @@ def upsert_composition_by_root(
     """
     products = read_products(spark, product_source)
     edges = read_bom_edges(spark, edge_source)
-    rows = new_slice_rows(products, edges, BOM_SLICE, max_depth)
+    rows = new_slice_rows(products, edges, BOM_SLICE)
     prior = snapshot.read_table(spark, table_path)
     catalog_ids = products.select(F.col("id").alias("catalog_id")).distinct()
     prior_slice = prior.filter(F.col("pt") == BOM_SLICE)
@@ -111,7 +110,7 @@ def upsert_composition_by_root(
 
 
 def composition_change_report(
-    products: DataFrame, edges: DataFrame, stored: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH
+    products: DataFrame, edges: DataFrame, stored: DataFrame
 ) -> DataFrame:
     """Compare stored slice 0 with a fresh explosion, per (product_id, composition_id).
 
@@ -123,7 +122,7 @@ def composition_change_report(
         .groupBy("product_id", "composition_id")
         .agg(F.sum("composition_num").alias("old_num"))
     )
-    explosion = bom_explosion(products, edges, max_depth)
+    explosion = bom_explosion(products, edges)
     new = (
         explosion.select(
             _as_bigint(F.col("product_id")).alias("product_id"),

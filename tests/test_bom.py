@@ -100,3 +100,38 @@ def test_edge_check_finds_cycles_and_defects(spark):
 
 def test_acyclic_graph_has_no_cycle_edges(spark):
     assert bom_check.cycle_edges(bom_edges(spark)).count() == 0
+
+
+def _edge_table(spark, rows):
+    return spark.createDataFrame(rows, BOM_EDGE_SCHEMA)
+
+
+def test_deep_chain_is_walked_to_its_end(spark):
+    chain = _edge_table(spark, [(str(i), str(i + 1), 1.0) for i in range(1, 31)])
+    assert _explode(bom_products(spark, [1]), chain) == {("1", "31"): 1.0}
+
+
+def test_many_repeated_edges_do_not_overflow(spark):
+    edges = _edge_table(spark, [(str(i), str(i + 1), 1.0) for i in range(1, 8) for _ in range(1000)])
+    assert _explode(bom_products(spark, [1]), edges) == {("1", "8"): 1e21}
+
+
+def test_paths_fail_on_a_cycle_of_repeated_edges(spark):
+    edges = _edge_table(spark, [("1", "2", 1.0), ("2", "1", 1.0)] * 5)
+    with pytest.raises(bom.BomCycle, match="'2', '1'"):
+        bom.bom_paths(bom_products(spark, [1]), edges)
+
+
+def test_one_level_fails_only_on_paths_that_reach_it(spark):
+    edges = _edge_table(spark, [("1", "2", 2.0), ("2", "1", 3.0), ("1", "9", None), ("1", None, 1.0)])
+
+    def level(k):
+        rows = bom.bom_levels(bom_products(spark, [1]), edges, stop_at=k).where(F.col("depth") == k).collect()
+        return {(r["node_id"], r["quantity"]) for r in rows}
+
+    assert level(2) == {("1", 6.0)}
+    assert level(4) == {("1", 36.0)}
+    with pytest.raises(bom.BomDefect):
+        level(1)
+    with pytest.raises(bom.BomDefect):
+        level(3)

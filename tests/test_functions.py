@@ -41,3 +41,13 @@ def test_double_text_matches_java_formatting(spark):
     assert [r[0] for r in df.select(double_text(F.col("x"))).collect()] == [t for _, t in cases]
     arr = spark.createDataFrame([([1.0, -2.5, 1e7],)], "w array<double>")
     assert arr.select(array_text(F.col("w"))).first()[0] == "[1.0,-2.5,1.0E7]"
+
+
+def test_a_final_newline_is_not_part_of_a_day_or_an_id(spark):
+    from shelfcast.functions.dates import parse_sale_day
+    from shelfcast.plans.materials import _as_bigint
+
+    row = spark.createDataFrame([("2024-03-22\n", "12\n")], "day string, id string").select(
+        parse_sale_day(F.col("day")), _as_bigint(F.col("id"))
+    ).first()
+    assert tuple(row) == (None, None)
