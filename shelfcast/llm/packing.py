@@ -61,7 +61,7 @@ class WordTokenizer:
             if len(known) > CACHED_WORDS:  # words in use come back from the older half
                 self.older, self.known = known, {}
                 known, fresh = self.known, set(words)
-            for word in fresh.intersection(self.older):
+            for word in [x for x in fresh if x in self.older]:
                 known[word] = self.older[word]
                 fresh.discard(word)
             # A word before a closing mark has the ids that it has by itself.
