@@ -54,6 +54,29 @@ def forward(first: np.ndarray, moves: np.ndarray, emitted: np.ndarray, layout: L
     return states, scales
 
 
+def log_weights(
+    first: np.ndarray, moves: np.ndarray, emissions: np.ndarray, seen: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """The log10 of each chain's total weight, keeping one state distribution a chain.
+
+    ``seen`` has the symbols of all chains, one chain after another, and ``emissions``
+    weighs the states for each symbol. A chain without symbols has weight one.
+    """
+    longest = np.argsort(-lengths, kind="stable")
+    starts = (np.cumsum(lengths) - lengths)[longest]
+    reach = np.cumsum(np.bincount(lengths, minlength=1)[::-1])[::-1][1:]
+    totals = np.zeros(len(lengths))
+    now = first
+    for step, n in enumerate(reach.tolist()):
+        now = (now[:n] @ moves if step else first) * emissions[seen[starts[:n] + step]]
+        scale = now.sum(1)
+        now /= scale[:, None]
+        totals[:n] += np.log10(scale)
+    logs = np.empty_like(totals)
+    logs[longest] = totals
+    return logs
+
+
 def posterior(
     states: np.ndarray, moves: np.ndarray, emitted: np.ndarray, layout: Layout
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -223,14 +223,11 @@ def _likelihoods(encoded: DataFrame, model: HiddenMarkov) -> DataFrame:
     keep = ["doc_id", "held_out", "row", "n_tokens", "n_known", "base", "shares"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 8 << 20):
+        for batch in small_batches(batches, 4 << 20):
             data = batch.column("classes").to_pylist()
             lengths = np.array([len(x) // 2 for x in data], np.int64)
             seen = np.frombuffer(b"".join(data), "<u2")
-            layout = chains.Layout.of(lengths)
-            _, scales = chains.forward(model.first, model.moves, model.emissions[seen[layout.order]], layout)
-            logs = layout.restored(np.log10(scales))
-            total = np.add.reduceat(logs, np.cumsum(lengths) - lengths) if len(data) else np.zeros(0)
+            total = chains.log_weights(model.first, model.moves, model.emissions, seen, lengths)
             yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in keep), pa.array(total)], [*keep, "sequence"])
 
     return encoded.select(*keep, "classes").mapInArrow(

@@ -36,6 +36,9 @@ def test_recursions_match_all_paths():
     states, scales = chains.forward(first, moves, emitted[layout.order], layout)
     joint, counts = chains.posterior(states, moves, emitted[layout.order], layout)
     joint, logs = layout.restored(joint), layout.restored(np.log(scales))
+    totals = chains.log_weights(first, moves, emitted, np.arange(8), lengths)
+    ends = np.cumsum(lengths)
+    assert totals == pytest.approx([logs[b - n : b].sum() / math.log(10) for n, b in zip(lengths, ends, strict=True)])
     at, expected = 0, np.zeros((2, 2))
     for n in lengths:
         if not n:
