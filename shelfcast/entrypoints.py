@@ -253,9 +253,8 @@ def bom_expand_level(spark: SparkSession, tables: str, k: int = 1) -> DataFrame:
 
 def bom_leaves(spark: SparkSession, tables: str) -> DataFrame:
     """Leaves each root reaches at every depth, with their quantities."""
-    edges = _edges(spark, tables)
-    levels = bom.bom_levels(_products(spark, tables), edges)
-    return bom.leaves_by_depth(levels, edges).select(
+    levels = bom.bom_levels(_products(spark, tables), _edges(spark, tables))
+    return levels.where("is_leaf").select(
         "product_id", F.col("node_id").alias("composition_id"), "depth", "quantity"
     )
 
@@ -282,9 +281,8 @@ def bom_paths(spark: SparkSession, tables: str) -> DataFrame:
 
 def bom_indented(spark: SparkSession, tables: str) -> DataFrame:
     """Every node each product reaches, by depth, with cumulative quantity and a leaf flag."""
-    edges = _edges(spark, tables)
-    levels = bom.bom_levels(_products(spark, tables), edges)
-    return bom.mark_leaves(levels, edges).select("product_id", "node_id", "depth", "quantity", "is_leaf")
+    levels = bom.bom_levels(_products(spark, tables), _edges(spark, tables))
+    return levels.select("product_id", "node_id", "depth", "quantity", "is_leaf")
 
 
 def composition_change_report(spark: SparkSession, tables: str) -> DataFrame:

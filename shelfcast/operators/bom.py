@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from shelfcast.operators.bom_check import cycle_edges
 from shelfcast.operators.joins import small_side
-from shelfcast.scratch import scratch_path
+from shelfcast.scratch import materialize, scratch_path
 
 #: Depth at which the walk first looks for a cycle; the next looks are at twice the depth.
 FIRST_CYCLE_CHECK = 128
@@ -40,6 +40,7 @@ LEVEL_SCHEMA = T.StructType(
         T.StructField("node_id", T.StringType()),
         T.StructField("quantity", T.DoubleType()),
         T.StructField("paths", T.LongType()),
+        T.StructField("is_leaf", T.BooleanType()),
         T.StructField("defect", T.BooleanType()),
         T.StructField("depth", T.IntegerType()),
     ]
@@ -51,6 +52,7 @@ PATH_SCHEMA = T.StructType(
         T.StructField("node_id", T.StringType()),
         T.StructField("path", T.ArrayType(T.StringType())),
         T.StructField("quantity", T.DoubleType()),
+        T.StructField("is_leaf", T.BooleanType()),
         T.StructField("defect", T.BooleanType()),
         T.StructField("depth", T.IntegerType()),
     ]
@@ -91,6 +93,13 @@ def parent_nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("product_id").alias("parent_id")).distinct()
 
 
+def _with_leaf_flag(rows: DataFrame, node: str, parents: DataFrame) -> DataFrame:
+    """Add ``is_leaf``: the node in column ``node`` is not among ``parents``."""
+    known = parents.select(F.col("parent_id").alias("known_parent"))
+    flagged = rows.join(known, F.col(node) == F.col("known_parent"), "left")
+    return flagged.withColumn("is_leaf", F.col("known_parent").isNull()).drop("known_parent")
+
+
 def _defect(child: Column, num: Column) -> Column:
     return child.isNull() | num.isNull()
 
@@ -113,7 +122,9 @@ def walk_levels(
     carry ``paths``, with ``count_paths`` the number of edge-row paths merged, else NULL.
     With ``with_paths`` every path is its own row and carries ``path``, the node texts
     from root to node. ``stop_at`` ends the walk after that depth; only paths that get
-    there can then fail it, and cycles are walked like any other edges.
+    there can then fail it, and cycles are walked like any other edges. ``is_leaf`` marks
+    nodes without followed edges of their own. Edges carry that flag for their child, so
+    the walked rows, many of which may share a material, need no join for it.
     """
     spark: SparkSession = roots.sparkSession
     base = scratch_path(spark, "bom-paths" if with_paths else "bom-levels")
@@ -127,14 +138,18 @@ def walk_levels(
     # an acyclic path every edge has a different parent, so no path is longer than the
     # number of distinct parents, and a walk that goes further has met a cycle.
     sizes = follow.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("parent_id").alias("parents")).first()
+    parents = small_side(parent_nodes(edges), rows=sizes["parents"])
+    follow = materialize(_with_leaf_flag(follow, "child_id", parents), "bom-edges")
     follow = small_side(follow, rows=sizes["rows"])
+    roots = _with_leaf_flag(roots, "node_id", parents)
     longest_acyclic = sizes["parents"]
     if with_paths:
         frontier = roots.select(
-            "product_id", "node_id", F.array(F.col("node_id")).alias("path"), "quantity"
+            "product_id", "node_id", F.array(F.col("node_id")).alias("path"), "quantity", "is_leaf"
         )
     else:
-        frontier = roots.select("product_id", "node_id", "quantity", F.lit(1 if count_paths else None).cast("bigint").alias("paths"))
+        paths = F.lit(1 if count_paths else None).cast("bigint").alias("paths")
+        frontier = roots.select("product_id", "node_id", "quantity", paths, "is_leaf")
     level = frontier.withColumn("defect", F.lit(False))
     previous = frontier
     depth = 0
@@ -170,8 +185,8 @@ def walk_levels(
                 f"(parent, child): {_sample(looped, ['parent_id', 'child_id'])}; "
                 f"sample (root, node) still walking: {_sample(written, ['product_id', 'node_id'])}"
             )
-        previous = written.drop("defect")
-        step = written.withColumnRenamed("defect", "met").join(follow, F.col("node_id") == F.col("parent_id"))
+        previous = written.drop("defect", "is_leaf")
+        step = written.drop("is_leaf").withColumnRenamed("defect", "met").join(follow, F.col("node_id") == F.col("parent_id"))
         depth += 1
         if stop_at is not None and depth < stop_at:
             step = step.filter(F.col("child_id").isNotNull())
@@ -182,6 +197,7 @@ def walk_levels(
                 F.coalesce(F.col("child_id"), F.col("parent_id")).alias("node_id"),
                 F.concat(F.col("path"), F.array(F.col("child_id"))).alias("path"),
                 (F.col("quantity") * F.col("num")).alias("quantity"),
+                "is_leaf",
                 "defect",
             )
         else:
@@ -190,6 +206,7 @@ def walk_levels(
                 .agg(
                     F.sum(F.col("quantity") * F.col("num")).alias("quantity"),
                     F.sum("paths").alias("paths"),
+                    F.max("is_leaf").alias("is_leaf"),
                     F.max("defect").alias("defect"),
                 )
             )
@@ -207,22 +224,9 @@ def bom_levels(
     return walk_levels(bom_roots(products), bom_edges(edges), stop_at, with_paths, count_paths)
 
 
-def mark_leaves(levels: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``is_leaf``: the node is not the parent of any followed edge."""
-    parents = parent_nodes(bom_edges(edges))
-    joined = levels.join(parents, levels["node_id"] == parents["parent_id"], "left")
-    return joined.select(*levels.columns, parents["parent_id"].isNull().alias("is_leaf"))
-
-
-def leaves_by_depth(levels: DataFrame, edges: DataFrame) -> DataFrame:
-    """Rows of ``levels`` whose node has no outgoing followed edge."""
-    parents = parent_nodes(bom_edges(edges))
-    return levels.join(parents, levels["node_id"] == parents["parent_id"], "left_anti")
-
-
 def bom_explosion(products: DataFrame, edges: DataFrame) -> DataFrame:
     """Total units of each leaf per one unit of each catalog product: (root, leaf, quantity)."""
-    leaves = leaves_by_depth(bom_levels(products, edges), edges)
+    leaves = bom_levels(products, edges).where("is_leaf")
     return leaves.groupBy("product_id", F.col("node_id").alias("composition_id")).agg(
         F.sum("quantity").alias("composition_num")
     )
@@ -237,7 +241,7 @@ def bom_where_used(explosion: DataFrame) -> DataFrame:
 
 def bom_depth(products: DataFrame, edges: DataFrame) -> DataFrame:
     """Per root: longest root-to-leaf path, distinct leaves and number of paths."""
-    leaves = leaves_by_depth(bom_levels(products, edges, count_paths=True), edges)
+    leaves = bom_levels(products, edges, count_paths=True).where("is_leaf")
     return leaves.groupBy("product_id").agg(
         F.max("depth").cast("int").alias("max_depth"),
         F.countDistinct("node_id").alias("leaf_count"),
@@ -247,7 +251,7 @@ def bom_depth(products: DataFrame, edges: DataFrame) -> DataFrame:
 
 def bom_paths(products: DataFrame, edges: DataFrame) -> DataFrame:
     """Every root-to-leaf path with the product of its edge quantities."""
-    leaves = leaves_by_depth(bom_levels(products, edges, with_paths=True), edges)
+    leaves = bom_levels(products, edges, with_paths=True).where("is_leaf")
     return leaves.select(
         "product_id",
         F.col("node_id").alias("composition_id"),

@@ -64,7 +64,7 @@ def test_levels_and_indented_rows(spark):
     products, edges = bom_products(spark), bom_edges(spark)
     levels = bom.bom_levels(products, edges)
     indented = {(r["product_id"], r["node_id"], r["depth"]): (r["quantity"], r["is_leaf"])
-                for r in bom.mark_leaves(levels, edges).collect()}
+                for r in levels.collect()}
     assert indented[("1", "2", 1)] == (2.0, False)
     assert indented[("1", "3", 1)] == (3.0, False)
     assert indented[("1", "4", 2)] == (31.0, True)
