@@ -2,7 +2,7 @@
 
 Each function takes a Spark session and ``tables``, the folder that holds
 ``product.parquet``, ``sales_statistic.parquet``, ``product_composition.parquet`` and
-``composition.parquet``, and returns a DataFrame computed with the default run
+``composition.parquet`` (and ``material_stock.parquet``), and returns a DataFrame computed with the default run
 parameters (run date 2024-03-23, horizon 14, coefficient 0.5, step 0.1, 100 iterations,
 tolerance 0.001, 20 active rows). Use the operator and plan modules directly for other
 parameters or sources.
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import activity, bom, bom_check, features
-from shelfcast.plans import forecast, materials
+from shelfcast.plans import forecast, materials, stock
+from shelfcast.scratch import materialize
 from shelfcast.sources import tables as src
 
 DEFAULTS = forecast.ForecastParams()
@@ -297,3 +298,18 @@ def material_demand_forecast(spark: SparkSession, tables: str) -> DataFrame:
     products = _products(spark, tables)
     fc = forecast.sales_forecast(products, _sales(spark, tables), DEFAULTS)
     return forecast.material_demand_forecast(fc, bom.bom_explosion(products, _edges(spark, tables)))
+
+
+def material_shortfall(spark: SparkSession, tables: str) -> DataFrame:
+    """Materials whose forecast demand exceeds the stock on hand."""
+    products = _products(spark, tables)
+    fc = materialize(forecast.sales_forecast(products, _sales(spark, tables), DEFAULTS), "forecast")
+    forecast.check_finite(fc)
+    demand = forecast.material_demand_forecast(fc, bom.bom_explosion(products, _edges(spark, tables)))
+    return stock.material_shortfall(demand, src.read_stock(spark, f"{tables}/material_stock.parquet"))
+
+
+def buildable_units(spark: SparkSession, tables: str) -> DataFrame:
+    """Units of each catalog product that the materials on hand are enough for."""
+    on_hand = src.read_stock(spark, f"{tables}/material_stock.parquet")
+    return stock.buildable_units(_products(spark, tables), bom_explosion(spark, tables), on_hand)

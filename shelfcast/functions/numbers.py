@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,16 +25,32 @@ def round2_exact(x: Column) -> Column:
     return F.when(rounded == 0, F.lit(0.0)).otherwise(rounded)
 
 
+def shortest_text(x: float | None) -> str | None:
+    """Java-style text with the fewest digits that read back as ``x``: '105.0', '1.0E7'."""
+    if x is None:
+        return None
+    x = float(x)
+    if not math.isfinite(x):
+        return "NaN" if math.isnan(x) else "Infinity" if x > 0 else "-Infinity"
+    if x == 0 or 1e-3 <= abs(x) < 1e7:
+        return repr(x)
+    sign, digits, exponent = Decimal(repr(x)).as_tuple()
+    rest = "".join(map(str, digits[1:])).rstrip("0") or "0"
+    return f"{'-' * sign}{digits[0]}.{rest}E{exponent + len(digits) - 1}"
+
+
 def double_text(x: Column) -> Column:
-    """Java-style text of a double: '0.1', '105.0', '1.0E7', '9.9E-4'."""
-    return x.cast("string")
+    """``shortest_text`` of a column; a cast to string has needless digits for some large values."""
+    return F.udf(shortest_text, "string", useArrow=True)(x)
 
 
 def array_text(values: Column) -> Column:
     """'[v0,v1,...]' with Java-style doubles and no spaces."""
-    return F.concat(
-        F.lit("["), F.array_join(F.transform(values, lambda v: v.cast("string")), ","), F.lit("]")
-    )
+
+    def text(row: list[float] | None) -> str | None:
+        return None if row is None else "[" + ",".join(shortest_text(x) for x in row if x is not None) + "]"
+
+    return F.udf(text, "string", useArrow=True)(values)
 
 
 def dot(weights: Column, xs: Column) -> Column:

@@ -8,7 +8,7 @@ first and committed in one step, so a failed run leaves the table as it was.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.bom import bom_explosion
@@ -24,7 +24,8 @@ class NonIntegerId(ValueError):
     """A BOM id text cannot be stored as a bigint."""
 
 
-def _as_bigint(text):
+def as_bigint(text: Column) -> Column:
+    """The number an id text holds, NULL if it is not an integer."""
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
@@ -39,7 +40,7 @@ def composition_rows(products: DataFrame, explosion: DataFrame, slice_value: int
     joined = catalog.join(explosion, catalog["root_text"] == explosion["product_id"])
     return joined.select(
         catalog["id"].alias("product_id"),
-        _as_bigint(F.col("composition_id")).alias("composition_id"),
+        as_bigint(F.col("composition_id")).alias("composition_id"),
         F.col("composition_num"),
         F.lit(int(slice_value)).alias("pt"),
         F.col("composition_id").alias("composition_text"),
@@ -125,8 +126,8 @@ def composition_change_report(
     explosion = bom_explosion(products, edges)
     new = (
         explosion.select(
-            _as_bigint(F.col("product_id")).alias("product_id"),
-            _as_bigint(F.col("composition_id")).alias("composition_id"),
+            as_bigint(F.col("product_id")).alias("product_id"),
+            as_bigint(F.col("composition_id")).alias("composition_id"),
             "composition_num",
         )
         .groupBy("product_id", "composition_id")

@@ -62,6 +62,14 @@ COMPOSITION_SCHEMA = T.StructType(
     ]
 )
 
+STOCK_SCHEMA = T.StructType(
+    [
+        T.StructField("composition_id", T.LongType()),
+        T.StructField("pt", T.IntegerType()),
+        T.StructField("units", T.DoubleType()),
+    ]
+)
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a required column or stores it with another type."""
@@ -119,3 +127,8 @@ def read_report_rows(spark: SparkSession, source: str | DataFrame) -> DataFrame:
 def read_composition_rows(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Rows of the material requirements table ``(product_id, composition_id, composition_num, pt)``."""
     return check_schema(_load(spark, source), COMPOSITION_SCHEMA, "composition")
+
+
+def read_stock(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    """Stock on hand ``(composition_id, pt, units)`` as stored."""
+    return check_schema(_load(spark, source), STOCK_SCHEMA, "material_stock")

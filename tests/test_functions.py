@@ -36,7 +36,7 @@ def test_round_uses_the_exact_binary_value(spark):
 
 def test_double_text_matches_java_formatting(spark):
     cases = [(0.1, "0.1"), (105.0, "105.0"), (1e7, "1.0E7"), (9999999.0, "9999999.0"), (0.001, "0.001"),
-             (0.00099, "9.9E-4"), (1515.1067759209, "1515.1067759209")]
+             (0.00099, "9.9E-4"), (5.311561712171934e18, "5.311561712171934E18"), (-1e23, "-1.0E23"), (None, None), (1515.1067759209, "1515.1067759209")]
     df = spark.createDataFrame([(x,) for x, _ in cases], "x double")
     assert [r[0] for r in df.select(double_text(F.col("x"))).collect()] == [t for _, t in cases]
     arr = spark.createDataFrame([([1.0, -2.5, 1e7],)], "w array<double>")
@@ -45,9 +45,9 @@ def test_double_text_matches_java_formatting(spark):
 
 def test_a_final_newline_is_not_part_of_a_day_or_an_id(spark):
     from shelfcast.functions.dates import parse_sale_day
-    from shelfcast.plans.materials import _as_bigint
+    from shelfcast.plans.materials import as_bigint
 
     row = spark.createDataFrame([("2024-03-22\n", "12\n")], "day string, id string").select(
-        parse_sale_day(F.col("day")), _as_bigint(F.col("id"))
+        parse_sale_day(F.col("day")), as_bigint(F.col("id"))
     ).first()
     assert tuple(row) == (None, None)
