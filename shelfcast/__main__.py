@@ -4,8 +4,9 @@
         --step 0.1 --iterations 100 --coefficient 0.5 --horizon 14 --task-id T [--as-of 2024-03-23]
     python -m shelfcast materials --products P --edges E --composition C
 
-Paths name Parquet tables (inputs) and snapshot tables (targets). The session is taken
-from spark-submit's configuration; ``spark.checkpoint.dir`` must name a shared folder.
+Inputs are Parquet paths or names of catalog tables, targets are names of catalog tables,
+created if missing. The session is taken from spark-submit's configuration;
+``spark.checkpoint.dir`` must name a shared folder.
 """
 
 from __future__ import annotations

@@ -2,8 +2,8 @@
 
 ``composition`` holds, per slice ``pt``, rows ``(root product, leaf, units per root
 unit)``. The BOM run owns slice 0; other slices belong to other writers and are kept
-untouched. Writes go through ``shelfcast.sources.snapshot``: the new rows are written
-first and committed in one step, so a failed run leaves the table as it was.
+untouched. It is a catalog table partitioned by ``pt``: the new rows are written first
+and published in one step, so a failed run leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.bom import bom_explosion
 from shelfcast.scratch import materialize
-from shelfcast.sources import snapshot
+from shelfcast.sources.catalog import replace_partition
 from shelfcast.sources.tables import read_bom_edges, read_composition_rows, read_products
 
 INTEGER_TEXT = r"^-?[0-9]+\z"
@@ -68,30 +68,30 @@ def replace_composition_slice(
     spark: SparkSession,
     product_source,
     edge_source,
-    table_path: str,
+    table: str,
     slice_value: int = BOM_SLICE,
 ) -> DataFrame:
     """Replace slice ``slice_value`` of the composition table with a fresh explosion.
 
-    Every other slice is kept as it is; an empty explosion empties the slice. Returns the
-    table as read back after the commit.
+    Every other slice is kept as it is; an empty explosion empties the slice. A missing
+    table is created. Returns the table read back.
     """
     products = read_products(spark, product_source)
     edges = read_bom_edges(spark, edge_source)
     rows = new_slice_rows(products, edges, slice_value)
-    snapshot.replace_slice(rows.drop("pt"), table_path, slice_value)
-    return snapshot.read_table(spark, table_path)
+    replace_partition(rows.drop("pt"), table, "pt", slice_value)
+    return spark.table(table)
 
 
 def material_requirements_job(
-    spark: SparkSession, product_source, edge_source, table_path: str
+    spark: SparkSession, product_source, edge_source, table: str
 ) -> DataFrame:
     """The whole BOM run: explode every catalog product and replace slice 0."""
-    return replace_composition_slice(spark, product_source, edge_source, table_path, BOM_SLICE)
+    return replace_composition_slice(spark, product_source, edge_source, table, BOM_SLICE)
 
 
 def upsert_composition_by_root(
-    spark: SparkSession, product_source, edge_source, table_path: str
+    spark: SparkSession, product_source, edge_source, table: str
 ) -> DataFrame:
     """Merge a BOM run into slice 0 root by root.
 
@@ -101,13 +101,13 @@ def upsert_composition_by_root(
     products = read_products(spark, product_source)
     edges = read_bom_edges(spark, edge_source)
     rows = new_slice_rows(products, edges, BOM_SLICE)
-    prior = snapshot.read_table(spark, table_path)
+    prior = read_composition_rows(spark, table)
     catalog_ids = products.select(F.col("id").alias("catalog_id")).distinct()
     prior_slice = prior.filter(F.col("pt") == BOM_SLICE)
     kept = prior_slice.join(catalog_ids, prior_slice["product_id"] == catalog_ids["catalog_id"], "left_anti")
     merged = kept.unionByName(rows)
-    snapshot.replace_slice(merged.drop("pt"), table_path, BOM_SLICE)
-    return snapshot.read_table(spark, table_path)
+    replace_partition(merged.drop("pt"), table, "pt", BOM_SLICE)
+    return spark.table(table)
 
 
 def composition_change_report(
@@ -142,8 +142,3 @@ def composition_change_report(
         .otherwise("same")
     )
     return joined.select("product_id", "composition_id", "old_num", "new_num", change.alias("change"))
-
-
-def read_composition_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The composition snapshot table with its declared schema checked."""
-    return read_composition_rows(spark, snapshot.read_table(spark, table_path))

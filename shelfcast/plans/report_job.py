@@ -1,8 +1,8 @@
 """The whole forecast run: forecast every valid product and replace the report table.
 
 Order of work: check the parameters, read and check the inputs, compute the forecast
-once (materialised), refuse non-finite forecasts, render the report rows and commit
-them as the table's whole new content. The table is only touched by that last commit,
+once (materialised), refuse non-finite forecasts, render the report rows and publish
+them as the table's whole new content. The table is only touched by that last step,
 so a failed run leaves it unchanged and a rerun gives the same table.
 """
 
@@ -24,7 +24,7 @@ from shelfcast.plans.forecast import (
     sales_forecast,
 )
 from shelfcast.scratch import materialize
-from shelfcast.sources import snapshot
+from shelfcast.sources.catalog import replace_table
 from shelfcast.sources.tables import read_products, read_report_rows, read_sales
 
 
@@ -34,26 +34,26 @@ def _check_results(rows: DataFrame) -> None:
         raise NonFiniteForecast(f"report rows without a finite result: {bad}")
 
 
-def replace_report(report: DataFrame, table_path: str, mode: str) -> DataFrame:
-    """Replace every row of the report table with ``report``; ``mode`` must be 'replace_all'.
+def replace_report(report: DataFrame, table: str, mode: str) -> DataFrame:
+    """Replace every row of the catalog table ``table``; ``mode`` must be 'replace_all'.
 
-    The rows are written once into an uncommitted version and checked there (every
-    ``result`` finite); only then is the new version committed, so the table is never
-    touched by rows that fail. Returns the table read back after the commit.
+    The rows are written once and checked (every ``result`` finite) before the table
+    shows them, so it is never touched by rows that fail. A missing table is created.
+    Returns the table read back.
     """
     if mode != "replace_all":
         raise ValueError("the report table only supports mode='replace_all'")
     spark = report.sparkSession
     rows = read_report_rows(spark, report)
-    snapshot.replace_table(rows, table_path, check=_check_results)
-    return snapshot.read_table(spark, table_path)
+    replace_table(rows, table, check=_check_results)
+    return spark.table(table)
 
 
 def sales_forecast_job(
     spark: SparkSession,
     product_source,
     sales_source,
-    table_path: str,
+    table: str,
     params: ForecastParams,
     task_id: str,
     clock: Callable[[], dt.datetime] = dt.datetime.now,
@@ -67,4 +67,4 @@ def sales_forecast_job(
     check_finite(forecast)
     finish_date = format_stamp(max(clock(), dt.datetime.strptime(begin_date, "%Y-%m-%d %H:%M:%S")))
     report = forecast_report(forecast, task_id, begin_date, finish_date)
-    return replace_report(report, table_path, "replace_all")
+    return replace_report(report, table, "replace_all")

@@ -1,13 +1,7 @@
 """Table readers with schema checks, and the sinks that replace tables or slices."""
 
+from shelfcast.sources.catalog import read_source, replace_partition, replace_table
 from shelfcast.sources.jdbc import replace_jdbc_table
-from shelfcast.sources.snapshot import (
-    create_table,
-    read_table,
-    replace_slice,
-    replace_slices,
-    replace_table,
-)
 from shelfcast.sources.tables import (
     BOM_EDGE_SCHEMA,
     COMPOSITION_SCHEMA,
@@ -31,15 +25,13 @@ __all__ = [
     "SALES_SCHEMA",
     "SchemaMismatch",
     "check_schema",
-    "create_table",
     "read_bom_edges",
     "read_composition_rows",
     "read_products",
     "read_report_rows",
     "read_sales",
-    "read_table",
+    "read_source",
     "replace_jdbc_table",
-    "replace_slice",
-    "replace_slices",
+    "replace_partition",
     "replace_table",
 ]

@@ -3,14 +3,18 @@
 This is the classic replace-all report sink: every earlier row is removed and the new
 rows are inserted in batches. Spark's JDBC writer does it with ``truncate`` (the table and
 its grants are kept) and ``batchsize``. The caller names the mode on purpose: replacing
-a whole shared report table is destructive. Truncate-and-insert is not atomic; prefer
-``shelfcast.sources.snapshot`` where readers must never see a half-written table.
+a whole shared report table is destructive. The rows are computed and written to the
+checkpoint folder first, so a run that fails while computing leaves the table as it was.
+Truncate-and-insert is not atomic; prefer ``shelfcast.sources.catalog`` where readers
+must never see a half-written table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from shelfcast.scratch import materialize
+
 
 def replace_jdbc_table(
     df: DataFrame,
@@ -24,7 +28,7 @@ def replace_jdbc_table(
     if mode != "replace_all":
         raise ValueError("the JDBC report sink only supports mode='replace_all'")
     (
-        df.write.format("jdbc")
+        materialize(df, "jdbc-rows").write.format("jdbc")
         .mode("overwrite")
         .option("url", url)
         .option("dbtable", table)

@@ -1,6 +1,6 @@
 """Schema-checked readers for the catalog, sales and bill-of-materials tables.
 
-Each reader takes a table path (Parquet) or an already loaded DataFrame, checks that
+Each reader takes a catalog table's name, a Parquet path or a DataFrame, checks that
 every required column exists with exactly the declared type, and returns only those
 columns. A wrong or missing column fails the read; nothing is silently cast.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.functions.dates import parse_sale_day
+from shelfcast.sources.catalog import read_source
 
 PRODUCT_SCHEMA = T.StructType(
     [
@@ -92,18 +93,14 @@ def check_schema(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
-def _load(spark: SparkSession, source: str | DataFrame) -> DataFrame:
-    return source if isinstance(source, DataFrame) else spark.read.parquet(source)
-
-
 def read_products(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Catalog rows ``(id, pro_sku, pt)`` as stored, repeated rows included."""
-    return check_schema(_load(spark, source), PRODUCT_SCHEMA, "product")
+    return check_schema(read_source(spark, source), PRODUCT_SCHEMA, "product")
 
 
 def read_sales(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Sales rows as stored plus ``sale_date``, the parsed calendar day (or NULL)."""
-    sales = check_schema(_load(spark, source), SALES_SCHEMA, "sales_statistic")
+    sales = check_schema(read_source(spark, source), SALES_SCHEMA, "sales_statistic")
     return sales.select(
         "product_id",
         "count",
@@ -116,19 +113,19 @@ def read_sales(spark: SparkSession, source: str | DataFrame) -> DataFrame:
 
 def read_bom_edges(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """BOM edges ``(product_id, composition_id, composition_num)`` as stored text and doubles."""
-    return check_schema(_load(spark, source), BOM_EDGE_SCHEMA, "product_composition")
+    return check_schema(read_source(spark, source), BOM_EDGE_SCHEMA, "product_composition")
 
 
 def read_report_rows(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Rows of the forecast report table in its nine-column layout."""
-    return check_schema(_load(spark, source), REPORT_SCHEMA, "shell_task_info")
+    return check_schema(read_source(spark, source), REPORT_SCHEMA, "shell_task_info")
 
 
 def read_composition_rows(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Rows of the material requirements table ``(product_id, composition_id, composition_num, pt)``."""
-    return check_schema(_load(spark, source), COMPOSITION_SCHEMA, "composition")
+    return check_schema(read_source(spark, source), COMPOSITION_SCHEMA, "composition")
 
 
 def read_stock(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Stock on hand ``(composition_id, pt, units)`` as stored."""
-    return check_schema(_load(spark, source), STOCK_SCHEMA, "material_stock")
+    return check_schema(read_source(spark, source), STOCK_SCHEMA, "material_stock")

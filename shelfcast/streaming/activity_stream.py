@@ -5,12 +5,9 @@ rows dated in ``[T-30, T)`` and their sum in ``[T-14, T)``. Rows may arrive late
 days after their sales day); they still count, so the aggregation has no watermark. Its
 state holds one row per product, which grows with the catalog, not with the sales.
 
-Spark keeps the running totals in its state store under the checkpoint location; each
-micro-batch emits the totals of the products it changed, and ``foreachBatch`` merges
-them into a snapshot table by product, rewriting only the hash buckets those products
-fall in. Merging totals (not increments) is idempotent,
-so a batch replayed after a restart leaves the same table: nothing is lost or counted
-twice.
+Spark keeps the running totals in its state store under the checkpoint location. Each
+micro-batch replaces the result table by the totals of all products, so a batch replayed
+after a restart leaves the same table: nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -20,78 +17,33 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import day_range, parse_sale_day
-from shelfcast.operators.activity import ACTIVITY_DAYS, RECENT_DAYS
-from shelfcast.sources import snapshot
-from shelfcast.sources.tables import SALES_SCHEMA, check_schema
+from shelfcast.operators.activity import recent_positive_sales
+from shelfcast.sources.catalog import replace_table
+from shelfcast.sources.tables import SALES_SCHEMA, read_sales
 
-DEFAULT_BUCKETS = 16
 
-
-def activity_updates(sales: DataFrame, as_of: dt.date) -> DataFrame:
-    """Running ``active_rows`` and ``sales_14d`` per product over a (streaming) sales frame."""
-    begin = as_of - dt.timedelta(days=ACTIVITY_DAYS)
-    recent = as_of - dt.timedelta(days=RECENT_DAYS)
-    dated = check_schema(sales, SALES_SCHEMA, "sales_statistic").withColumn(
-        "sale_date", parse_sale_day(F.col("create_date"))
-    )
-    qualifying = dated.filter(
-        (F.col("count") > 0) & F.col("sale_date").isNotNull() & day_range(F.col("sale_date"), begin, as_of)
-    )
-    return qualifying.groupBy("product_id").agg(
+def activity_totals(sales: DataFrame, as_of: dt.date) -> DataFrame:
+    """``active_rows`` and ``sales_14d`` per product over a (streaming) frame of sales rows."""
+    rows = recent_positive_sales(read_sales(sales.sparkSession, sales), as_of)
+    return rows.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("active_rows"),
-        F.sum(F.when(F.col("sale_date") >= F.lit(recent), F.col("count"))).alias("sales_14d"),
+        F.sum(F.when(F.col("in_14d"), F.col("count")).otherwise(0.0)).alias("sales_14d"),
     )
 
 
-def merge_activity(updates: DataFrame, table_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Make the given per-product totals current in the result table.
-
-    The table is split into ``buckets`` slices by a hash of ``product_id``; a batch
-    rewrites only the slices of the products it changed, in one commit, one file per
-    slice. The micro-batch
-    rows are read several times (bucket list, keys, values), so they are persisted for
-    the call; otherwise the batch's stateful aggregation would run again each time.
-    """
-    spark = updates.sparkSession
-    rows = updates.select(
-        "product_id",
-        F.col("active_rows").cast("bigint").alias("active_rows"),
-        F.coalesce(F.col("sales_14d"), F.lit(0.0)).alias("sales_14d"),
-        F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int").alias("bucket"),
-    ).persist()
-    try:
-        if not snapshot.table_exists(spark, table_path):
-            snapshot.create_table(rows.repartition(buckets, "bucket"), table_path, slice_column="bucket")
-            return
-        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        prior = snapshot.read_table(spark, table_path).filter(F.col("bucket").isin(touched))
-        kept = prior.join(rows.select("product_id"), "product_id", "left_anti")
-        merged = kept.unionByName(rows).repartition(len(touched), "bucket")
-        snapshot.replace_slices(merged, table_path, touched)
-    finally:
-        rows.unpersist()
-
-
-def read_activity(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current per-product activity: product_id, active_rows, sales_14d."""
-    return snapshot.read_table(spark, table_path).select("product_id", "active_rows", "sales_14d")
-
-
 def run_activity_stream(
     spark: SparkSession,
     source_dir: str,
     checkpoint_location: str,
-    table_path: str,
+    table: str,
     as_of: dt.date,
     files_per_batch: int = 1,
 ) -> DataFrame:
     """Process every sales file not yet seen under ``source_dir`` and return the result table.
 
     Files are taken oldest first, ``files_per_batch`` per micro-batch, and the query stops
-    once it has caught up. Running it again later picks up only new files.
+    once it has caught up. Running it again later picks up only new files. ``table`` is a
+    catalog table, created if it is missing.
     """
     stream = (
         spark.readStream.schema(SALES_SCHEMA)
@@ -99,14 +51,15 @@ def run_activity_stream(
         .parquet(source_dir)
     )
     query = (
-        activity_updates(stream, as_of)
-        .writeStream.outputMode("update")
+        activity_totals(stream, as_of)
+        .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_location)
-        .foreachBatch(lambda batch, _batch_id: merge_activity(batch, table_path))
+        .foreachBatch(lambda totals, _batch_id: replace_table(totals, table))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if not snapshot.table_exists(spark, table_path):
-        merge_activity(activity_updates(spark.createDataFrame([], SALES_SCHEMA), as_of), table_path)
-    return read_activity(spark, table_path)
+    if not spark.catalog.tableExists(table):
+        replace_table(activity_totals(spark.createDataFrame([], SALES_SCHEMA), as_of), table)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)

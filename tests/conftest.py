@@ -1,6 +1,7 @@
 import os
 import sys
 import tempfile
+import uuid
 from pathlib import Path
 
 import pytest
@@ -40,3 +41,10 @@ def small_tables(data_root):
 @pytest.fixture
 def workdir():
     return tempfile.mkdtemp(prefix="shelfcast-test-")
+
+
+@pytest.fixture
+def database(spark, workdir):
+    name = f"test_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{workdir}/{name}'")
+    return name

@@ -9,11 +9,11 @@ def _expected():
     return {1: (30, 105.0), 2: (19, 14.0), 3: (20, 40.0)}
 
 
-def test_stream_restart_neither_loses_nor_doubles(spark, workdir):
+def test_stream_restart_neither_loses_nor_doubles(spark, workdir, database):
     rows = forecast_sales(spark)
     source = f"{workdir}/arrivals"
     checkpoint = f"{workdir}/stream-checkpoint"
-    table = f"{workdir}/activity"
+    table = f"{database}.activity"
     half = rows.filter("product_id = 1")
     half.coalesce(1).write.mode("append").parquet(source)
     first = {r[0]: (r[1], r[2]) for r in run_activity_stream(spark, source, checkpoint, table, AS_OF).collect()}
@@ -25,7 +25,7 @@ def test_stream_restart_neither_loses_nor_doubles(spark, workdir):
     assert third == _expected()
 
 
-def test_late_rows_still_count(spark, workdir):
+def test_late_rows_still_count(spark, workdir, database):
     rows = forecast_sales(spark)
     source = f"{workdir}/arrivals"
     rows.filter("product_id = 2").coalesce(1).write.mode("append").parquet(source)
@@ -34,5 +34,5 @@ def test_late_rows_still_count(spark, workdir):
     )
     late.write.mode("append").parquet(source)
     got = {r[0]: (r[1], r[2]) for r in
-           run_activity_stream(spark, source, f"{workdir}/ck", f"{workdir}/table", AS_OF).collect()}
+           run_activity_stream(spark, source, f"{workdir}/ck", f"{database}.activity", AS_OF).collect()}
     assert got == {2: (20, 14.0)}
