@@ -101,35 +101,36 @@ def baseline_forecast(spark: SparkSession, tables: str) -> DataFrame:
 # Regression features
 
 
-def _feature_inputs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    sales = _sales(spark, tables)
-    daily, routed = forecast.prepare_run(_products(spark, tables), forecast.forecast_daily(sales, DEFAULTS), DEFAULTS)
-    return sales, daily, routed
+def _series(spark: SparkSession, tables: str) -> DataFrame:
+    return materialize(features.regression_series(_routed(spark, tables)), "regression-series")
 
 
 def series_history(spark: SparkSession, tables: str) -> DataFrame:
     """Sales rows that the regression features of frequent sellers can depend on."""
-    sales, _, routed = _feature_inputs(spark, tables)
-    series = features.regression_series(routed)
-    return features.series_history(sales, series, DEFAULTS.as_of, DEFAULTS.horizon)
+    return features.series_history(
+        _sales(spark, tables), _series(spark, tables), DEFAULTS.as_of, DEFAULTS.horizon
+    )
 
 
 def range_stats(spark: SparkSession, tables: str) -> DataFrame:
     """min, max and sum of each regression series over the 30 days before the run date."""
-    _, daily, routed = _feature_inputs(spark, tables)
     begin = DEFAULTS.as_of - dt.timedelta(days=30)
-    return features.range_stats(daily, features.regression_series(routed), begin, DEFAULTS.as_of)
+    return features.range_stats(_sales(spark, tables), _series(spark, tables), begin, DEFAULTS.as_of)
 
 
 def training_anchors(spark: SparkSession, tables: str) -> DataFrame:
     """The 30 training dates and the prediction date of every regression series."""
-    _, _, routed = _feature_inputs(spark, tables)
-    anchors = features.training_anchors(features.regression_series(routed), DEFAULTS.as_of, [DEFAULTS.horizon])
+    anchors = features.training_anchors(_series(spark, tables), DEFAULTS.as_of, [DEFAULTS.horizon])
     return anchors.drop("horizon")
 
 
+def _prepared(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    daily = forecast.forecast_daily(_sales(spark, tables), DEFAULTS)
+    return forecast.prepare_run(_products(spark, tables), daily, DEFAULTS)
+
+
 def _points(spark: SparkSession, tables: str) -> DataFrame:
-    _, daily, routed = _feature_inputs(spark, tables)
+    daily, routed = _prepared(spark, tables)
     return forecast.regression_points(daily, routed, DEFAULTS)
 
 
@@ -159,7 +160,7 @@ def feature_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _results(spark: SparkSession, tables: str) -> DataFrame:
-    _, daily, routed = _feature_inputs(spark, tables)
+    daily, routed = _prepared(spark, tables)
     return forecast.regression_results(daily, routed, DEFAULTS)
 
 

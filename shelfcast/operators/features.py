@@ -29,8 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import day_number, day_range
-from shelfcast.operators.activity import dated_sales
+from shelfcast.functions.dates import day_number
+from shelfcast.operators.activity import daily_sales, dated_sales
 from shelfcast.operators.joins import small_side
 
 SAMPLES = 30
@@ -87,10 +87,10 @@ def series_daily(daily: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
-def range_stats(daily: DataFrame, series: DataFrame, begin: dt.date, end: dt.date) -> DataFrame:
+def range_stats(sales: DataFrame, series: DataFrame, begin: dt.date, end: dt.date) -> DataFrame:
     """min, max and sum of each series' sales over ``[begin, end)``; 0.0 when nothing falls in."""
     stats = (
-        daily.filter(day_range(F.col("sale_date"), begin, end))
+        daily_sales(sales, begin, end)
         .groupBy(*SERIES_KEYS)
         .agg(
             F.min("day_min").alias("min_count"),
