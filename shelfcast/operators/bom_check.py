@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.scratch import scratch_path
+from shelfcast.scratch import materialize, scratch_path
 
 PROBLEMS = ["null_parent", "null_child", "null_quantity", "self_edge", "repeated", "cycle"]
 
@@ -44,7 +44,7 @@ def reachable_nodes(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """Distinct ``node_id`` reachable from ``roots.node_id`` (each root reaches itself)."""
     spark: SparkSession = roots.sparkSession
     base = scratch_path(spark, "bom-reach")
-    follow = _proper_edges(edges)
+    follow = materialize(_proper_edges(edges), "bom-edge-pairs")
     frontier = _write_round(roots.select("node_id").distinct(), base, 0)
     index = 0
     while True:
