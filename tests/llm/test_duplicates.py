@@ -108,6 +108,24 @@ def test_vector_links_match_all_pairs(spark, vectors):
     assert all(r.kept == (r.component_id == r.vec_id) for r in rows.values())
 
 
+@pytest.mark.parametrize("share", [0.02, 0.1, 0.33])
+def test_links_inside_a_large_loose_group_are_found(spark, share):
+    """Made-up vectors, some of them in one group whose members have a cosine of about 0.92."""
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(3000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    size = int(share * len(vectors))
+    vectors[:size] = vectors[0] + np.sqrt(1 / 0.92 - 1) * vectors[:size]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (vectors @ vectors.T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(vectors)], "vec_id long, embedding array<double>")
+    rows = {r.vec_id: r for r in embedding_dedup.near_duplicates(table).collect()}
+    links = np.array([rows[i].n_links for i in range(len(vectors))])
+    assert (links <= linked.sum(1)).all()
+    assert links.sum() >= 0.95 * linked.sum()
+    assert {rows[i].component_id for i in range(size)} == {0}
+
+
 def test_empty_tables(spark, make_docs):
     assert simhash_dedup.near_duplicates(make_docs([])).count() == 0
     assert embedding_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
