@@ -4,8 +4,9 @@ The words of each source are laid end to end in an order fixed by hashed documen
 and the whole is packed into blocks of equal length. For every output shard, the number
 of blocks per source is drawn from a multinomial distribution over the quotas still
 open, so that the shards are random mixes and the corpus as a whole meets its targets.
-The slots of a source walk through a pseudorandom permutation of its blocks, a new one
-on each pass, and are joined with the blocks by index.
+The slots of a source walk through its blocks in order, pass after pass, and are joined
+with the blocks by index. What a source supplies is thus a random choice of whole
+documents; only the one in which its last pass ends is cut.
 
 One row per source passes through the driver. Document positions come from sums over
 hash buckets whose number grows with the square root of the corpus, so neither the
@@ -70,19 +71,11 @@ def draw_counts(slots: list[int], shards: int, seed: int) -> np.ndarray:
     return drawn
 
 
-def _permutation(blocks: int, rng: np.random.Generator) -> tuple[int, int]:
-    """(factor, shift) of the permutation i -> (factor * i + shift) mod ``blocks``."""
-    factor = int(rng.integers(1 << 20, 1 << 24))
-    while math.gcd(factor, blocks) > 1:
-        factor += 1
-    return factor, int(rng.integers(blocks))
-
-
-def lay_out(docs: DataFrame) -> DataFrame:
+def lay_out(docs: DataFrame, seed: int = 0) -> DataFrame:
     """Documents with their place in their source: (doc_id, source, size, begin).
 
     ``size`` is the number of words, 0 for a null text, and ``begin`` the words of the
-    source before the document.
+    source before the document. Another ``seed`` gives another order.
     """
     sized = materialize(
         docs.select(
@@ -92,7 +85,7 @@ def lay_out(docs: DataFrame) -> DataFrame:
         "sizes",
     )
     buckets = math.isqrt(sized.count()) + 1
-    placed = sized.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
+    placed = sized.withColumn("bucket", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(buckets)))
     sums = placed.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = materialize(
@@ -125,14 +118,12 @@ def mix(
     the document before the piece), words. The same documents give the same mix.
     """
     spark = docs.sparkSession
-    places = lay_out(docs)
+    places = lay_out(docs, seed)
     sizes = {r["source"]: r["size"] for r in places.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = target_sizes(sizes, weights)
     order = sorted(sizes, key=lambda x: (x is None, x or ""))
     blocks = [-(-sizes[x] // block_words) for x in order]
     slots = [round(targets[x] * n / sizes[x]) if n else 0 for x, n in zip(order, blocks, strict=True)]
-    rng = np.random.default_rng(seed)
-    walks = [[_permutation(n, rng) for _ in range(MAX_PASSES)] if n else [] for n in blocks]
     drawn = draw_counts(slots, shards, seed)
     firsts = np.cumsum(drawn, axis=0) - drawn
     rows = [
@@ -140,9 +131,8 @@ def mix(
         for shard in range(shards) for k in range(len(order)) if drawn[shard, k]
     ]
     of = spark.createDataFrame(
-        [(k, x, sizes[x], float(targets[x]), n, [list(w) for w in walk])
-         for k, (x, n, walk) in enumerate(zip(order, blocks, walks, strict=True))],
-        "number int, of string, source_size long, target double, blocks long, walks array<array<long>>",
+        [(k, x, sizes[x], float(targets[x]), n) for k, (x, n) in enumerate(zip(order, blocks, strict=True))],
+        "number int, of string, source_size long, target double, blocks long",
     )
     chunks = spark.createDataFrame(rows, "shard int, number int, first long, n long").select(
         "shard", "number", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(CHUNK).cast("long"))).alias("from"),
@@ -152,11 +142,8 @@ def mix(
         "shard", "number",
         F.explode(F.sequence(F.col("first") + F.col("from"), F.col("first") + F.least(F.col("from") + CHUNK, F.col("n")) - 1)).alias("slot"),
     ).join(F.broadcast(of), "number")
-    turn = slot.withColumn("pass", F.floor(F.col("slot") / F.col("blocks")).cast("int"))
-    walk = F.get("walks", F.col("pass"))
-    chosen = turn.select(
-        "shard", "number", "pass",
-        F.pmod(F.get(walk, 0) * F.pmod("slot", "blocks") + F.get(walk, 1), F.col("blocks")).alias("block"),
+    chosen = slot.select(
+        "shard", "number", F.floor(F.col("slot") / F.col("blocks")).cast("int").alias("pass"), F.pmod("slot", "blocks").alias("block")
     )
     named = places.join(F.broadcast(of), F.col("source").eqNullSafe(F.col("of")))
     first, last = F.floor(F.col("begin") / block_words), F.floor((F.col("begin") + F.col("size") - 1) / block_words)
@@ -188,35 +175,26 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix; columns as in ``docs``.
 
     A document comes once for each pass that takes words of it, at most ``MAX_PASSES``
-    times, with the text between the taken words' ends where only some are taken.
+    times. The document in which the last pass over its source ends is cut there.
     Documents of which nothing is taken are left out. Documents are told by their id,
     so ids must not repeat; those without one are left out.
     """
     _, taken = mix(docs, **options)
-    parts = taken.groupBy("doc_id", "pass").agg(
-        F.sort_array(F.collect_list(F.struct("start", "words"))).alias("parts")
-    )
+    parts = taken.groupBy("doc_id", "pass").agg(F.sum("words").alias("taken"))
     spans = re.compile(WORD.encode())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, parts in zip(utf8(batch), batch.column("parts").to_pylist(), strict=True):
-                runs: list[list[int]] = []
-                for part in parts:
-                    if runs and runs[-1][1] == part["start"]:
-                        runs[-1][1] += part["words"]
-                    else:
-                        runs.append([part["start"], part["start"] + part["words"]])
-                words = [m.span() for m in spans.finditer(text)]
-                whole = runs == [[0, len(words)]]
-                texts.append(text if whole else b"\n".join(text[words[a][0] : words[b - 1][1]] for a, b in runs))
+            for text, taken in zip(utf8(batch), batch.column("taken").to_pylist(), strict=True):
+                ends = [m.end() for m in spans.finditer(text)]
+                texts.append(text if taken == len(ends) else text[: ends[taken - 1]])
             at = batch.schema.get_field_index("text")
             strings = pa.array(texts, pa.binary()).cast(pa.string())
             yield batch.set_column(at, "text", strings).select(["doc", "text"])
 
     joined = as_one_column(docs).select("doc", F.col("doc.doc_id").alias("doc_id")).join(parts, "doc_id")
-    chosen = joined.select("doc", F.col("doc.text").alias("text"), "parts")
+    chosen = joined.select("doc", F.col("doc.text").alias("text"), "taken")
     kind = joined.schema["doc"].dataType.simpleString()
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return chosen.mapInArrow(cut, f"doc {kind}, text string").select(

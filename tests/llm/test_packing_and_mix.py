@@ -97,6 +97,16 @@ def test_mix_meets_targets_and_repeats(make_docs):
     assert words == {r.doc_id: r.taken for r in first if r.taken}
 
 
+def test_mixed_documents_stay_whole(make_docs):
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"w{k}" for k in range(rng.randrange(1, 900))), "abc"[i % 3]) for i in range(300)]
+    texts, cut = {r[0]: r for r in rows}, defaultdict(int)
+    for r in source_mix.mixed_documents(make_docs(rows)).collect():
+        assert texts[r.doc_id][1].startswith(r.text)
+        cut[r.source] += r.text != texts[r.doc_id][1]
+    assert set(cut) == set("abc") and max(cut.values()) <= 1
+
+
 def test_empty_tables(make_docs):
     assert source_mix.taken_by_document(make_docs([])).count() == 0
     assert source_mix.mixed_documents(make_docs([])).count() == 0
