@@ -2,7 +2,8 @@
 
 Every line is tested on its own for three faults: marks in place of prose (symbols or
 exclamation marks all over it), navigation (a row of separated menu entries) and
-boilerplate (licence, copyright or cookie notices). What is left of the document decides
+boilerplate (licence, copyright or cookie notices). The last two are judged against the
+words of the line, as a whole article may be one line. What is left of the document decides
 whether it stays. Documents with very few words, or made largely of repeated five-word
 windows, are rejected whatever their lines look like.
 
@@ -26,15 +27,18 @@ BOILERPLATE = (
     r"(?i)all rights reserved|licensed under|copyright (?:\(c\)|©|\d{4})|terms of (?:use|service)"
     r"|privacy policy|accept (?:all )?cookies|enable javascript|sign up for our newsletter"
 )
+#: Words of a line for each separator, and for each boilerplate phrase, above which it is prose.
+ENTRY_WORDS, NOTICE_WORDS = 8, 30
 WINDOW = 5
 
 
 def line_fault(line: Column, max_marks: float = 0.2, min_separators: int = 3) -> Column:
     """The first rule that a line breaks: 'marks', 'navigation' or 'boilerplate'; null for a good line."""
+    words, separators = F.regexp_count(line, F.lit(WORD)), F.regexp_count(line, F.lit(SEPARATORS))
     return (
         F.when(F.regexp_count(line, F.lit(MARKS)) > max_marks * F.length(line), "marks")
-        .when(F.regexp_count(line, F.lit(SEPARATORS)) >= min_separators, "navigation")
-        .when(line.rlike(BOILERPLATE), "boilerplate")
+        .when((separators >= min_separators) & (ENTRY_WORDS * separators >= words), "navigation")
+        .when(line.rlike(BOILERPLATE) & (NOTICE_WORDS * F.regexp_count(line, F.lit(BOILERPLATE)) >= words), "boilerplate")
     )
 
 

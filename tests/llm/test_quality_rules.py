@@ -51,5 +51,12 @@ def test_faulty_lines_go_and_emptied_documents_with_them(make_docs):
     assert all(r.kept == "own" and r.words == 7 and r.n_chars == len(prose) for r in rows.values())
 
 
+def test_articles_on_one_line_may_mention_notices_and_hold_separators(make_docs):
+    words = [f"word{i}" for i in range(300)]
+    texts = [" ".join([*words[:90], x, *words[90:150], x, *words[150:]]) for x in ("privacy policy", "> quoted > twice", "• point")]
+    texts.append(" ".join([*words[:9], "•", *words[9:40], "•", *words[40:80], "•", *words[80:]]))
+    assert {r.doc_id: r.text for r in clean(make_docs(list(enumerate(texts)))).collect()} == dict(enumerate(texts))
+
+
 def test_empty_table(make_docs):
     assert judge(make_docs([])).count() == 0
