@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.scratch import materialize
+
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -27,6 +29,11 @@ def as_one_column(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """(doc, row): ``docs`` as a single struct column, each with a number of its own, written once so that it stays."""
+    return materialize(as_one_column(docs).withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def with_text(columns: list[str], text: Column) -> list[Column]:
     """The document columns of ``doc`` with another text and the matching ``n_chars``."""
     changed = {"text": text, "n_chars": F.length(text).cast("long")}

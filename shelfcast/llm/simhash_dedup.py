@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.documents import utf8
+from shelfcast.llm.documents import numbered, utf8
 from shelfcast.scratch import materialize
 
 SEED = 42
@@ -55,15 +55,15 @@ def fingerprint(text: bytes, shingle: int = 4) -> int:
     return int.from_bytes(np.packbits(2 * bits > len(hashes)).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """(doc_id, fingerprint) of every document; a null text counts as empty."""
+def fingerprints(docs: DataFrame, shingle: int = 4, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keys``, all long, and the fingerprint of every document; a null text counts as empty."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = pa.array([fingerprint(x, shingle) for x in utf8(batch)], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), prints], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keys), prints], [*keys, "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(compute, "doc_id long, fingerprint long")
+    return docs.select(*keys, "text").mapInArrow(compute, ", ".join(f"{x} long" for x in (*keys, "fingerprint")))
 
 
 def bit_counts(value: Column) -> Column:
@@ -96,6 +96,19 @@ def similar_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     return left.join(right, ["grid", "cell"]).where((F.col("a") < F.col("b")) & near).select("a", "b")
 
 
+def _groups(prints: DataFrame, first: Column, distance: int) -> DataFrame:
+    """(fingerprint, first): the least ``first`` in the group of each fingerprint."""
+    entries = materialize(prints.groupBy("fingerprint").agg(F.min(first).alias("own")), "entries")
+    linked = connected_components(similar_fingerprints(entries, distance))
+    groups = materialize(
+        entries.join(linked, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "own", "component"), "groups"
+    )
+    least = materialize(groups.where("component is not null").groupBy("component").agg(F.min("own").alias("least")), "least")
+    return materialize(
+        groups.join(least, "component", "left").select("fingerprint", F.coalesce("least", "own").alias("first")), "named"
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """Every document with the smallest id among its near-duplicates: (doc_id, fingerprint, component_id).
 
@@ -105,24 +118,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     their fingerprint, and a null ``component_id`` if nothing in it has an id.
     """
     prints = materialize(fingerprints(docs, shingle), "fingerprints")
-    entries = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "entries")
-    linked = connected_components(similar_fingerprints(entries, distance))
-    groups = materialize(
-        entries.join(linked, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first_id", "component"),
-        "groups",
-    )
-    least = materialize(
-        groups.where("component is not null").groupBy("component").agg(F.min("first_id").alias("least_id")), "least"
-    )
-    named = materialize(
-        groups.join(least, "component", "left")
-        .select("fingerprint", F.coalesce("least_id", "first_id").alias("component_id")),
-        "named",
-    )
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = _groups(prints, F.col("doc_id"), distance)
+    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", F.col("first").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The documents without those that have a near-duplicate with a smaller id; columns as in ``docs``."""
-    copies = near_duplicates(docs, shingle, distance).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One document of each group of near-duplicates; columns as in ``docs``.
+
+    It is the one with the smallest id, or one of those if the id repeats. A document
+    without an id is kept only if its group has none with one.
+    """
+    rows = numbered(docs)
+    texts = rows.select("row", "doc.doc_id", "doc.text")
+    prints = materialize(fingerprints(texts, shingle, ("row", "doc_id")), "fingerprints")
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    kept = _groups(prints, first, distance).select("first.row").distinct()
+    return rows.join(kept, "row", "left_semi").select(*[F.col(f"doc.`{c}`").alias(c) for c in docs.columns])

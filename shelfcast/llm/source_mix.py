@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.documents import WORD, as_one_column, utf8
+from shelfcast.llm.documents import WORD, numbered, utf8
 from shelfcast.scratch import materialize
 
 BLOCK_WORDS = 32
@@ -72,20 +72,21 @@ def draw_counts(slots: list[int], shards: int, seed: int) -> np.ndarray:
 
 
 def lay_out(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """Documents with their place in their source: (doc_id, source, size, begin).
+    """Documents with their place in their source: (row, doc_id, source, size, begin).
 
-    ``size`` is the number of words, 0 for a null text, and ``begin`` the words of the
+    ``docs`` has (row, doc_id, source, text), and ``row`` tells its rows apart even if ids
+    repeat or are missing. ``size`` is the number of words, 0 for a null text, and ``begin`` the words of the
     source before the document. Another ``seed`` gives another order.
     """
     sized = materialize(
         docs.select(
-            "doc_id", "source",
+            "row", "doc_id", "source", F.xxhash64("doc_id", "text", F.lit(seed)).alias("hash"),
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         ),
         "sizes",
     )
     buckets = math.isqrt(sized.count()) + 1
-    placed = sized.withColumn("bucket", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(buckets)))
+    placed = sized.withColumn("bucket", F.pmod("hash", F.lit(buckets)))
     sums = placed.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = materialize(
@@ -96,12 +97,12 @@ def lay_out(docs: DataFrame, seed: int = 0) -> DataFrame:
         "offsets",
     )
     within = (
-        Window.partitionBy("source", "bucket").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("source", "bucket").orderBy("hash", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
     )
     inside = placed.withColumn("inside", F.coalesce(F.sum("size").over(within), F.lit(0)))
     return materialize(
         inside.join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("at")))
-        .select("doc_id", "source", "size", (F.col("inside") + F.col("offset")).alias("begin")),
+        .select("row", "doc_id", "source", "size", (F.col("inside") + F.col("offset")).alias("begin")),
         "places",
     )
 
@@ -112,9 +113,9 @@ def mix(
 ) -> tuple[DataFrame, DataFrame]:
     """The sources' documents and what the mix takes of them: (places, taken).
 
-    ``places`` has every document as ``lay_out`` does, with source_size and target.
+    ``docs`` is as for ``lay_out``. ``places`` has every document as ``lay_out`` does, with source_size and target.
     ``taken`` has a row for each piece of a document in a block of the mix: shard,
-    source, pass, block, doc_id, begin (of its document in the source), start (words of
+    source, pass, block, row, begin (of its document in the source), start (words of
     the document before the piece), words. The same documents give the same mix.
     """
     spark = docs.sparkSession
@@ -148,25 +149,21 @@ def mix(
     named = places.join(F.broadcast(of), F.col("source").eqNullSafe(F.col("of")))
     first, last = F.floor(F.col("begin") / block_words), F.floor((F.col("begin") + F.col("size") - 1) / block_words)
     pieces = named.where("size > 0").select(
-        "number", "source", "doc_id", "size", "begin", F.explode(F.sequence(first, last)).alias("block")
+        "number", "source", "row", "size", "begin", F.explode(F.sequence(first, last)).alias("block")
     )
     start = F.greatest(F.col("block") * block_words - F.col("begin"), F.lit(0))
     stop = F.least((F.col("block") + 1) * block_words - F.col("begin"), F.col("size"))
     taken = chosen.join(pieces, ["number", "block"]).select(
-        "shard", "source", "pass", "block", "doc_id", "begin", start.alias("start"), (stop - start).alias("words")
+        "shard", "source", "pass", "block", "row", "begin", start.alias("start"), (stop - start).alias("words")
     )
-    return named.select("doc_id", "source", "size", "begin", "source_size", "target"), taken
+    return named.select("row", "doc_id", "source", "size", "begin", "source_size", "target"), taken
 
 
 def taken_by_document(docs: DataFrame, **options) -> DataFrame:
     """Each document with the words that the mix takes of it: (doc_id, size, source_size, target, taken)."""
-    places, taken = mix(docs, **options)
-    # A document with words is told by its place in its source, even if ids repeat.
-    sums = materialize(
-        taken.groupBy(F.col("source").alias("of"), F.col("begin").alias("at")).agg(F.sum("words").alias("taken")), "taken"
-    )
-    same = F.col("source").eqNullSafe(F.col("of")) & (F.col("begin") == F.col("at")) & (F.col("size") > 0)
-    return places.join(sums, same, "left").select(
+    places, taken = mix(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text"), **options)
+    sums = materialize(taken.groupBy("row").agg(F.sum("words").alias("taken")), "taken")
+    return places.join(sums, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
 
@@ -176,11 +173,11 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     A document comes once for each pass that takes words of it, at most ``MAX_PASSES``
     times. The document in which the last pass over its source ends is cut there.
-    Documents of which nothing is taken are left out. Documents are told by their id,
-    so ids must not repeat; those without one are left out.
+    Documents of which nothing is taken are left out. Ids may repeat or be missing.
     """
-    _, taken = mix(docs, **options)
-    parts = taken.groupBy("doc_id", "pass").agg(F.sum("words").alias("taken"))
+    rows = numbered(docs)
+    _, taken = mix(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), **options)
+    parts = taken.groupBy("row", "pass").agg(F.sum("words").alias("taken"))
     spans = re.compile(WORD.encode())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +190,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
             strings = pa.array(texts, pa.binary()).cast(pa.string())
             yield batch.set_column(at, "text", strings).select(["doc", "text"])
 
-    joined = as_one_column(docs).select("doc", F.col("doc.doc_id").alias("doc_id")).join(parts, "doc_id")
+    joined = rows.join(parts, "row")
     chosen = joined.select("doc", F.col("doc.text").alias("text"), "taken")
     kind = joined.schema["doc"].dataType.simpleString()
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}

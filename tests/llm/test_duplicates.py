@@ -64,6 +64,13 @@ def test_document_groups_match_all_pairs(make_docs):
     assert {r.doc_id for r in kept.collect()} == set(expected.values())
 
 
+def test_one_of_each_group_stays_whatever_the_ids(make_docs):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    docs = make_docs([(1, one), (1, one), (2, one), (2, two), (None, two), (None, three), (None, three)])
+    kept = [(r.doc_id, r.text) for r in simhash_dedup.keep_one_of_each(docs).collect()]
+    assert len(kept) == 3 and set(kept) == {(1, one), (2, two), (None, three)}
+
+
 def test_fingerprints_within_the_distance_share_a_cell(spark):
     rng = random.Random(4)
     values = []

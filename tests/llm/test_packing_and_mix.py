@@ -107,6 +107,12 @@ def test_mixed_documents_stay_whole(make_docs):
     assert set(cut) == set("abc") and max(cut.values()) <= 1
 
 
+def test_mix_takes_documents_whose_ids_repeat_or_are_missing(make_docs):
+    rows = [(None if i % 3 else 7, " ".join([f"d{i}"] * (i + 1)), "a") for i in range(30)]
+    texts = [r.text for r in source_mix.mixed_documents(make_docs(rows)).collect()]
+    assert sorted(texts) == sorted(r[1] for r in rows)
+
+
 def test_empty_tables(make_docs):
     assert source_mix.taken_by_document(make_docs([])).count() == 0
     assert source_mix.mixed_documents(make_docs([])).count() == 0
