@@ -21,6 +21,10 @@ from shelfcast.llm.documents import WORD, as_one_column, computed_once, with_tex
 SYMBOLS = r"[#*$%&|<>]"
 #: Anything but letters, combining marks, digits and white space.
 MARKS = r"[^\p{L}\p{M}\p{N}\s]"
+#: Marks that prose has few of: symbols, sentence marks beside each other, and rows of dots.
+ODD_MARKS = (
+    r"[[^\p{L}\p{M}\p{N}\s\p{Po}\p{Pi}\p{Pf}]#%&*@/\\·•]|[!?,;:](?=[!?,;:])|(?<=[!?,;:])[!?,;:]|\.(?=\.{3})|(?<=\.{3})\."
+)
 #: Entries of a menu or breadcrumb line.
 SEPARATORS = r"(?:^|\s)[|»›•·>]+(?=\s|$)"
 BOILERPLATE = (
@@ -35,8 +39,10 @@ WINDOW = 5
 def line_fault(line: Column, max_marks: float = 0.2, min_separators: int = 3) -> Column:
     """The first rule that a line breaks: 'marks', 'navigation' or 'boilerplate'; null for a good line."""
     words, separators = F.regexp_count(line, F.lit(WORD)), F.regexp_count(line, F.lit(SEPARATORS))
+    # Short sentences are rich in marks too, but in those of prose.
+    odd = (F.regexp_count(line, F.lit(ODD_MARKS)) >= 3) | ~line.rlike(r"[\p{L}\p{N}]")
     return (
-        F.when(F.regexp_count(line, F.lit(MARKS)) > max_marks * F.length(line), "marks")
+        F.when((F.regexp_count(line, F.lit(MARKS)) > max_marks * F.length(line)) & odd, "marks")
         .when((separators >= min_separators) & (ENTRY_WORDS * separators >= words), "navigation")
         .when(line.rlike(BOILERPLATE) & (NOTICE_WORDS * F.regexp_count(line, F.lit(BOILERPLATE)) >= words), "boilerplate")
     )

@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from shelfcast.llm.quality_rules import clean, judge
+from shelfcast.llm.quality_rules import clean, judge, line_fault
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -58,5 +58,13 @@ def test_articles_on_one_line_may_mention_notices_and_hold_separators(make_docs)
     assert {r.doc_id: r.text for r in clean(make_docs(list(enumerate(texts)))).collect()} == dict(enumerate(texts))
 
 
+def test_short_sentences_are_no_rows_of_marks(spark):
+    good = ["Yes.", "Les.", '"Oui."', "Well...", "What?!", "«No.»", "U.S.A.", "好，好，好。", "(Ja.)"]
+    bad = ["WOW!! BUY!! NOW!!", "a%%% b&&& c***", "* * *", "1 ........ 2", "#", "--"]
+    lines = spark.createDataFrame([(x,) for x in good + bad], "line string")
+    faults = {r.line: r.fault for r in lines.select("line", line_fault(F.col("line")).alias("fault")).collect()}
+    assert faults == dict.fromkeys(good) | dict.fromkeys(bad, "marks")
+
+
 def test_empty_table(make_docs):
     assert judge(make_docs([])).count() == 0
