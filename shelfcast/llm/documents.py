@@ -13,6 +13,14 @@ from shelfcast.scratch import materialize
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Lower-cases ASCII letters and turns all other ASCII characters but digits into spaces.
+_PLAIN = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """The words of a UTF-8 text: runs of ASCII letters, in lower case, digits and all characters beyond ASCII."""
+    return text.translate(_PLAIN).split()
+
 
 def read_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The documents of a table folder: (doc_id, text, lang, source, n_chars)."""
@@ -29,6 +37,11 @@ def as_one_column(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
 
 
+def beside_text(docs: DataFrame) -> DataFrame:
+    """(doc, text): the text, and all other columns as a single struct."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc"), "text")
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """(doc, row): ``docs`` as a single struct column, each with a number of its own, written once so that it stays."""
     return materialize(as_one_column(docs).withColumn("row", F.monotonically_increasing_id()), "numbered")

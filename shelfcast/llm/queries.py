@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from shelfcast.llm import (
     embedding_dedup,
     hidden_markov,
+    importance,
     language_id,
     packing,
+    piece_bpe,
     quality_model,
     quality_rules,
+    ranked_search,
     secret_scan,
     simhash_dedup,
     source_mix,
@@ -22,11 +25,12 @@ from shelfcast.llm import (
 from shelfcast.llm.documents import read_documents
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _labels(spark: SparkSession, tables: str) -> DataFrame:
@@ -94,3 +98,25 @@ def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """How many vectors each embedding is a near-duplicate of, and its group."""
     return embedding_dedup.near_duplicates(spark.read.parquet(f"{tables}/embeddings.parquet"))
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return ranked_search.search(read_documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
+
+
+def piece_round_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text that they decode to."""
+    model = tokenizer_path(PIECE_MODEL)
+    decoded = piece_bpe.decode(piece_bpe.encode(read_documents(spark, tables).select("doc_id", "text"), model), model)
+    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select(
+        "doc.doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts by its words, and its place in a draw by it."""
+    docs, target = read_documents(spark, tables).select("doc_id", "text"), spark.read.parquet(f"{tables}/benchmark.parquet")
+    return importance.draw(docs, target).select("doc.doc_id", "n_features", "weight", "score", "rank")
