@@ -6,13 +6,18 @@ of neighbouring bits. The Manhattan distance between two such vectors is at most
 distance of the fingerprints, so a range join on the vectors loses no link: with the
 vector cut into ``distance`` + 4 groups of counts, two vectors within ``distance`` agree
 entirely in at least four groups, and share the grid cell that these four groups span.
-Pairs that share a cell are verified on the fingerprints themselves.
+Members of a cell whose vectors are within the distance are verified on the fingerprints.
+
+A thousand near-copies of one text have half a million links. To know what belongs
+together it is enough to connect them, so a cell gives about one link for each member.
+Cells with many members are dealt into blocks, and each two blocks are compared by
+themselves, so that none gathers in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +27,15 @@ from xxhash import xxh64_intdigest
 
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.documents import numbered, utf8
+from shelfcast.operators.joins import small_side
 from shelfcast.scratch import materialize
 
 SEED = 42
 #: Groups of counts that a grid cell fixes.
 FIXED = 4
 EVEN_BITS = 0x5555555555555555
+#: Members of a cell of which all pairs are tried at once, and those from which on a cell is dealt into blocks.
+PAIRED, CROWD = 256, 4096
 
 
 def fingerprint(text: bytes, shingle: int = 4) -> int:
@@ -67,10 +75,13 @@ def fingerprints(docs: DataFrame, shingle: int = 4, keys: tuple[str, ...] = ("do
 
 
 def bit_counts(value: Column) -> Column:
-    """The set bits in each of the 32 bit pairs of a long, as 32 two-bit numbers in a long."""
+    """The set bits in each of the 32 bit pairs of a long: none as 00, one as 01, two as 11.
+
+    Written like this, the Manhattan distance of two such vectors is their bit distance.
+    """
     other, low = F.shiftrightunsigned(value, 1), F.lit(EVEN_BITS)
-    both, one = value.bitwiseAND(other).bitwiseAND(low), value.bitwiseXOR(other).bitwiseAND(low)
-    return F.shiftleft(both, 1).bitwiseOR(one)
+    both, some = value.bitwiseAND(other).bitwiseAND(low), value.bitwiseOR(other).bitwiseAND(low)
+    return F.shiftleft(both, 1).bitwiseOR(some)
 
 
 def _cells(distance: int) -> list[int]:
@@ -82,18 +93,87 @@ def _cells(distance: int) -> list[int]:
     return [x - (1 << 64) if x >> 63 else x for x in chosen]
 
 
+def _near(a: np.ndarray, b: np.ndarray, distance: int) -> np.ndarray:
+    return np.bitwise_count(a ^ b) <= distance
+
+
+def connecting_links(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of linked fingerprints, with just enough links to connect all that are connected."""
+    ends, starts = [], []
+    left = np.arange(len(prints))
+    while len(left):
+        ahead, left = [left[:1]], left[1:]
+        while ahead and len(left):
+            front = ahead.pop()
+            for at in range(0, len(front), 256):
+                part = front[at : at + 256]
+                near = _near(prints[left, None], prints[part], distance)
+                reached = near.any(1)
+                if reached.any():
+                    ends.append(left[reached])
+                    starts.append(part[near[reached].argmax(1)])
+                    ahead.append(left[reached])
+                    left = left[~reached]
+    none = np.zeros(0, np.int64)
+    return np.concatenate([none, *ends]), np.concatenate([none, *starts])
+
+
+def _cell_links(cells: np.ndarray, prints: np.ndarray, counts: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the members of each cell, about as many as members at most; ``cells`` is in order."""
+    starts = np.flatnonzero(np.concatenate([[True], np.diff(cells) != 0]))
+    sizes = np.diff(starts, append=len(cells))
+    place = np.arange(len(cells)) - np.repeat(starts, sizes)
+    small = np.repeat(sizes <= PAIRED, sizes)
+    later = np.where(small, np.repeat(sizes, sizes) - place - 1, 0)
+    a = np.repeat(np.arange(len(cells)), later)
+    b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(later) - later, later)
+    near = _near(counts[a], counts[b], distance)
+    a, b = a[near], b[near]
+    near = _near(prints[a], prints[b], distance)
+    a, b = a[near], b[near]
+    cell = np.searchsorted(starts, a, "right") - 1
+    dense = (np.bincount(cell, minlength=len(sizes)) > sizes) | (sizes > PAIRED)
+    found = [(a[~dense[cell]], b[~dense[cell]])]
+    for start, size in zip(starts[dense].tolist(), sizes[dense].tolist(), strict=True):
+        found.append(tuple(start + x for x in connecting_links(prints[start : start + size], distance)))
+    return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
+
+
 def similar_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
-    """Pairs (a, b), a < b, of different fingerprints at most ``distance`` bits apart; pairs may repeat.
+    """Links (a, b) between different fingerprints at most ``distance`` bits apart.
 
-    ``prints`` has one row for each different value in ``fingerprint``.
+    ``prints`` has one row for each different value in ``fingerprint``. The links connect
+    all fingerprints that a chain of such pairs connects; not every pair is among them,
+    and some are there more than once.
     """
-    cells = prints.select(
-        "fingerprint", F.posexplode(F.array(*map(F.lit, _cells(distance)))).alias("grid", "mask")
-    ).select("fingerprint", "grid", bit_counts(F.col("fingerprint")).bitwiseAND(F.col("mask")).alias("cell"))
-    left = cells.withColumnRenamed("fingerprint", "a")
-    right = cells.withColumnRenamed("fingerprint", "b")
-    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    return left.join(right, ["grid", "cell"]).where((F.col("a") < F.col("b")) & near).select("a", "b")
+    masks = F.posexplode(F.array(*map(F.lit, _cells(distance)))).alias("grid", "mask")
+    members = prints.select("fingerprint", bit_counts(F.col("fingerprint")).alias("counts"), masks)
+    cell = F.xxhash64("grid", F.col("counts").bitwiseAND(F.col("mask")))
+    buckets = 16 * prints.count() * len(_cells(distance)) // CROWD + 1
+    placed = members.select("fingerprint", "counts", cell.alias("cell"), F.pmod(cell, F.lit(buckets)).alias("bucket"))
+    crowded = materialize(
+        placed.groupBy("bucket").count().where(F.col("count") > CROWD).select("bucket", F.ceil(F.col("count") / CROWD).alias("blocks")), "crowded"
+    )
+    dealt = placed.join(small_side(crowded), "bucket", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own = F.pmod(F.xxhash64("fingerprint"), "blocks")
+    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), own)))
+    met = dealt.select("fingerprint", "counts", "cell", own.alias("own"), other.alias("other")).select(
+        F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "fingerprint", "counts"
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = [np.zeros(0, kind) for kind in (np.int64, np.uint64, np.uint64)]
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                new = (batch.column(i).to_numpy() for i in range(3))
+                rest = [np.concatenate([x, y.view(x.dtype)]) for x, y in zip(rest, new, strict=True)]
+            whole = len(rest[0]) if batch is None or not len(rest[0]) else int(np.searchsorted(rest[0], rest[0][-1]))
+            if whole:
+                a, b = _cell_links(*(x[:whole] for x in rest), distance)
+                yield pa.RecordBatch.from_arrays([pa.array(rest[1][x].view(np.int64)) for x in (a, b)], ["a", "b"])
+                rest = [x[whole:] for x in rest]
+
+    return met.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long")
 
 
 def _groups(prints: DataFrame, first: Column, distance: int) -> DataFrame:

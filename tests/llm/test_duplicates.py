@@ -82,6 +82,29 @@ def test_fingerprints_within_the_distance_share_a_cell(spark):
     assert found.count() == 100
 
 
+def test_large_groups_give_few_links_and_stay_together(spark, monkeypatch):
+    """Made-up fingerprints: one group of near-copies around a centre, a chain, and unrelated ones."""
+    monkeypatch.setattr(simhash_dedup, "CROWD", 500)
+    rng = random.Random(9)
+    centre = rng.getrandbits(64)
+    values = {centre ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(4))) for _ in range(3000)}
+    chain = [rng.getrandbits(64)]
+    for at in range(0, 60, 4):
+        chain.append(chain[-1] ^ (15 << at))
+    values = [*values, *chain, *(rng.getrandbits(64) for _ in range(2000))]
+    array = np.array(values, np.uint64)
+    pairs = [
+        (values[i], values[j]) for i in range(len(values))
+        for j in np.flatnonzero(np.bitwise_count(array[:i] ^ array[i]) <= 4).tolist()
+    ]
+    expected = components(values, pairs)
+    signed = spark.createDataFrame([(x - (1 << 64) if x >> 63 else x,) for x in values], "fingerprint long")
+    links = [(r.a % (1 << 64), r.b % (1 << 64)) for r in simhash_dedup.similar_fingerprints(signed).collect()]
+    assert all((a ^ b).bit_count() <= 4 for a, b in links)
+    assert components(values, links) == expected
+    assert len(pairs) > 300_000 and len(links) < 100 * len(values)
+
+
 @pytest.fixture(scope="module")
 def vectors():
     """Made-up vectors: a large tight group, pairs at many angles, and loose groups."""
