@@ -1,33 +1,37 @@
 """Mixes the sources of a corpus so that each supplies a chosen share of all words.
 
-The words of each source are laid end to end in an order fixed by hashed document ids,
-and the whole is packed into blocks of equal length. For every output shard, the number
-of blocks per source is drawn from a multinomial distribution over the quotas still
-open, so that the shards are random mixes and the corpus as a whole meets its targets.
-The slots of a source walk through its blocks in order, pass after pass, and are joined
-with the blocks by index. What a source supplies is thus a random choice of whole
-documents; only the one in which its last pass ends is cut.
-
-One row per source passes through the driver. Document positions come from sums over
-hash buckets whose number grows with the square root of the corpus, so neither the
-documents of a large source nor its buckets meet in a large group.
+The words of each source are laid end to end in an order fixed by hashed document ids and
+divided into blocks of equal length; a document belongs to the block that it begins in, so
+that it stays whole. A source has a slot for each block and pass over it. A pseudorandom
+permutation of the block numbers, another one for each source and pass, says which block
+a slot gets, and slots and blocks are joined by that number. The last pass ends where the
+source has supplied its share, and only the document at that place is cut.
+
+The slots are dealt to output shards: for every shard, the number of slots per source is
+drawn from a multinomial distribution over the quotas still open, so that the shards are
+random mixes and the corpus as a whole meets its targets.
+
+One row per source passes through the driver. Positions come from sums over buckets whose
+number grows with the square root of the rows, so neither the documents of a large source
+nor its buckets meet in a large group.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.documents import WORD, numbered, utf8
 from shelfcast.scratch import materialize
 
-BLOCK_WORDS = 32
+BLOCK_WORDS = 4096
 SHARDS = 64
 #: How often a document may be used.
 MAX_PASSES = 3
@@ -71,6 +75,37 @@ def draw_counts(slots: list[int], shards: int, seed: int) -> np.ndarray:
     return drawn
 
 
+def permutation(size: int, *names: object) -> tuple[int, int]:
+    """Step and start of the permutation i -> (start + step * i) mod ``size``, picked by a hash of ``names``."""
+    picked = int.from_bytes(hashlib.sha256(repr(names).encode()).digest(), "big")
+    step = picked % size or 1
+    while math.gcd(step, size) > 1:
+        step += 1
+    return step, (picked >> 128) % size
+
+
+def _with_begin(rows: DataFrame, group: str, bucket: Column, order: list[str]) -> DataFrame:
+    """``rows`` with ``begin``, the sum of ``size`` over the rows before it in its group.
+
+    ``bucket`` must not fall along ``order``. Buckets are summed up first, so that no
+    group has to be in one place.
+    """
+    placed = rows.withColumn("bucket", bucket)
+    sums = placed.groupBy(group, "bucket").agg(F.sum("size").alias("words"))
+    earlier = Window.partitionBy(group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = materialize(
+        sums.select(
+            F.col(group).alias("of"), F.col("bucket").alias("at"),
+            F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset"),
+        ),
+        "offsets",
+    )
+    within = Window.partitionBy(group, "bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = placed.withColumn("inside", F.coalesce(F.sum("size").over(within), F.lit(0)))
+    joined = inside.join(offsets, F.col(group).eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("at")))
+    return joined.select(*rows.columns, (F.col("inside") + F.col("offset")).alias("begin"))
+
+
 def lay_out(docs: DataFrame, seed: int = 0) -> DataFrame:
     """Documents with their place in their source: (row, doc_id, source, size, begin).
 
@@ -85,26 +120,8 @@ def lay_out(docs: DataFrame, seed: int = 0) -> DataFrame:
         ),
         "sizes",
     )
-    buckets = math.isqrt(sized.count()) + 1
-    placed = sized.withColumn("bucket", F.pmod("hash", F.lit(buckets)))
-    sums = placed.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
-    earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = materialize(
-        sums.select(
-            F.col("source").alias("of"), F.col("bucket").alias("at"),
-            F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset"),
-        ),
-        "offsets",
-    )
-    within = (
-        Window.partitionBy("source", "bucket").orderBy("hash", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    inside = placed.withColumn("inside", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    return materialize(
-        inside.join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("at")))
-        .select("row", "doc_id", "source", "size", (F.col("inside") + F.col("offset")).alias("begin")),
-        "places",
-    )
+    bucket = F.pmod("hash", F.lit(math.isqrt(sized.count()) + 1))
+    return materialize(_with_begin(sized, "source", bucket, ["hash", "size", "row"]).drop("hash"), "places")
 
 
 def mix(
@@ -113,58 +130,69 @@ def mix(
 ) -> tuple[DataFrame, DataFrame]:
     """The sources' documents and what the mix takes of them: (places, taken).
 
-    ``docs`` is as for ``lay_out``. ``places`` has every document as ``lay_out`` does, with source_size and target.
-    ``taken`` has a row for each piece of a document in a block of the mix: shard,
-    source, pass, block, row, begin (of its document in the source), start (words of
-    the document before the piece), words. The same documents give the same mix.
+    ``docs`` is as for ``lay_out``. ``places`` has every document as ``lay_out`` does, with
+    source_size and target. ``taken`` has a row for each use of a document: shard, slot (of
+    its source), row, words (taken from its beginning). The same documents give the same mix.
     """
     spark = docs.sparkSession
     places = lay_out(docs, seed)
     sizes = {r["source"]: r["size"] for r in places.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = target_sizes(sizes, weights)
-    order = sorted(sizes, key=lambda x: (x is None, x or ""))
-    blocks = [-(-sizes[x] // block_words) for x in order]
-    slots = [round(targets[x] * n / sizes[x]) if n else 0 for x, n in zip(order, blocks, strict=True)]
-    drawn = draw_counts(slots, shards, seed)
-    firsts = np.cumsum(drawn, axis=0) - drawn
-    rows = [
-        (shard, k, int(firsts[shard, k]), int(drawn[shard, k]))
-        for shard in range(shards) for k in range(len(order)) if drawn[shard, k]
-    ]
+    sources = []
+    for number, name in enumerate(sorted(sizes, key=lambda x: (x is None, x or ""))):
+        size, target = sizes[name], float(targets[name])
+        blocks = -(-size // block_words)
+        passes = int(target // size) if size else 0
+        orders = [permutation(blocks, name, turn, seed) for turn in range(passes + 1)] if size else []
+        sources.append((number, name, size, target, blocks, passes, round(target - passes * size), [x for x, _ in orders], [x for _, x in orders]))
     of = spark.createDataFrame(
-        [(k, x, sizes[x], float(targets[x]), n) for k, (x, n) in enumerate(zip(order, blocks, strict=True))],
-        "number int, of string, source_size long, target double, blocks long",
-    )
-    chunks = spark.createDataFrame(rows, "shard int, number int, first long, n long").select(
-        "shard", "number", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(CHUNK).cast("long"))).alias("from"),
-        "first", "n",
-    ).repartition("shard", "number", "from")
-    slot = chunks.select(
-        "shard", "number",
-        F.explode(F.sequence(F.col("first") + F.col("from"), F.col("first") + F.least(F.col("from") + CHUNK, F.col("n")) - 1)).alias("slot"),
-    ).join(F.broadcast(of), "number")
-    chosen = slot.select(
-        "shard", "number", F.floor(F.col("slot") / F.col("blocks")).cast("int").alias("pass"), F.pmod("slot", "blocks").alias("block")
+        sources,
+        "number int, of string, source_size long, target double, blocks long, passes int, rest long, steps array<long>, starts array<long>",
     )
     named = places.join(F.broadcast(of), F.col("source").eqNullSafe(F.col("of")))
-    first, last = F.floor(F.col("begin") / block_words), F.floor((F.col("begin") + F.col("size") - 1) / block_words)
-    pieces = named.where("size > 0").select(
-        "number", "source", "row", "size", "begin", F.explode(F.sequence(first, last)).alias("block")
+    begun = named.where("size > 0").select("number", F.floor(F.col("begin") / block_words).alias("block"), "row", "size", "begin")
+    blocks = begun.groupBy("number", "block").agg(F.sum("size").alias("size"), F.min("begin").alias("first"))
+
+    last = (F.col("passes") + 1) * F.col("blocks") - 1
+    chunks = of.where("blocks > 0").select("*", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(CHUNK).cast("long"))).alias("from"))
+    slots = chunks.repartition("number", "from").select(
+        "*", F.explode(F.sequence("from", F.least(F.col("from") + CHUNK - 1, last))).alias("slot")
+    ).withColumn("pass", F.floor(F.col("slot") / F.col("blocks")).cast("int"))
+    index = F.pmod(F.get("starts", "pass") + F.get("steps", "pass") * F.pmod("slot", "blocks"), "blocks")
+    filled = materialize(
+        slots.select("number", "slot", index.alias("block"), "rest", (F.col("pass") == F.col("passes")).alias("ending"))
+        .join(blocks, ["number", "block"]),
+        "slots",
     )
-    start = F.greatest(F.col("block") * block_words - F.col("begin"), F.lit(0))
-    stop = F.least((F.col("block") + 1) * block_words - F.col("begin"), F.col("size"))
-    taken = chosen.join(pieces, ["number", "block"]).select(
-        "shard", "source", "pass", "block", "row", "begin", start.alias("start"), (stop - start).alias("words")
+    ending = _with_begin(filled.where("ending"), "number", F.floor(F.col("slot") / (math.isqrt(filled.count()) + 1)), ["slot"])
+    used = materialize(
+        filled.where("not ending").withColumn("room", F.col("size"))
+        .unionByName(ending.where("begin < rest").withColumn("room", F.col("rest") - F.col("begin")).drop("begin"))
+        .select("number", "block", "slot", "first", "room"),
+        "used-slots",
     )
+    quotas = {r["number"]: r["slots"] for r in used.groupBy("number").agg((F.max("slot") + 1).alias("slots")).collect()}
+    drawn = draw_counts([quotas.get(x[0], 0) for x in sources], shards, seed)
+    bounds = spark.createDataFrame(
+        [(x[0], np.cumsum(drawn[:, x[0]]).tolist()) for x in sources], "number int, bounds array<long>"
+    )
+    shard = F.size(F.filter("bounds", lambda x: x <= F.col("slot"))).alias("shard")
+    dealt = used.join(F.broadcast(bounds), "number").select("number", "block", shard, "slot", "first", "room")
+    words = F.least("size", F.col("room") - F.col("begin") + F.col("first"))
+    taken = begun.join(dealt, ["number", "block"]).select("shard", "slot", "row", words.alias("words")).where("words > 0")
     return named.select("row", "doc_id", "source", "size", "begin", "source_size", "target"), taken
 
 
 def taken_by_document(docs: DataFrame, **options) -> DataFrame:
-    """Each document with the words that the mix takes of it: (doc_id, size, source_size, target, taken)."""
+    """Each document with the words that the mix takes of it: (doc_id, size, source_size, target, taken, shards).
+
+    ``shards`` lists the output shards that the document is in, one for each use.
+    """
     places, taken = mix(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text"), **options)
-    sums = materialize(taken.groupBy("row").agg(F.sum("words").alias("taken")), "taken")
+    sums = materialize(taken.groupBy("row").agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")), "taken")
     return places.join(sums, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        F.coalesce("shards", F.array().cast("array<int>")).alias("shards"),
     )
 
 
@@ -173,25 +201,25 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     A document comes once for each pass that takes words of it, at most ``MAX_PASSES``
     times. The document in which the last pass over its source ends is cut there.
-    Documents of which nothing is taken are left out. Ids may repeat or be missing.
+    Documents of which nothing is taken are left out. Ids may repeat or be missing. Each
+    part of the result has its documents in order of their shards.
     """
     rows = numbered(docs)
     _, taken = mix(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), **options)
-    parts = taken.groupBy("row", "pass").agg(F.sum("words").alias("taken"))
     spans = re.compile(WORD.encode())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, taken in zip(utf8(batch), batch.column("taken").to_pylist(), strict=True):
+            for text, size in zip(utf8(batch), batch.column("words").to_pylist(), strict=True):
                 ends = [m.end() for m in spans.finditer(text)]
-                texts.append(text if taken == len(ends) else text[: ends[taken - 1]])
+                texts.append(text if size == len(ends) else text[: ends[size - 1]])
             at = batch.schema.get_field_index("text")
             strings = pa.array(texts, pa.binary()).cast(pa.string())
             yield batch.set_column(at, "text", strings).select(["doc", "text"])
 
-    joined = rows.join(parts, "row")
-    chosen = joined.select("doc", F.col("doc.text").alias("text"), "taken")
+    joined = rows.join(taken, "row").sortWithinPartitions("shard", "slot", "row")
+    chosen = joined.select("doc", F.col("doc.text").alias("text"), "words")
     kind = joined.schema["doc"].dataType.simpleString()
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return chosen.mapInArrow(cut, f"doc {kind}, text string").select(

@@ -88,7 +88,7 @@ def test_mix_meets_targets_and_repeats(make_docs):
         assert r.size == len(re.findall(WORD, texts[r.doc_id][1] or "")) and 0 <= r.taken <= 3 * r.size
         by_source[texts[r.doc_id][2]] += r.taken
     for source, target in {(texts[r.doc_id][2], r.target) for r in first}:
-        assert abs(by_source[source] - target) <= 64
+        assert abs(by_source[source] - target) <= 1
     mixed = source_mix.mixed_documents(docs)
     assert mixed.columns == docs.columns
     words = defaultdict(int)
@@ -107,6 +107,30 @@ def test_mixed_documents_stay_whole(make_docs):
     assert set(cut) == set("abc") and max(cut.values()) <= 1
 
 
+def test_permutations_use_every_block_once():
+    for size in (1, 2, 12, 97, 4096):
+        orders = set()
+        for turn in range(5):
+            step, start = source_mix.permutation(size, "source", turn)
+            order = tuple((start + step * i) % size for i in range(size))
+            assert sorted(order) == list(range(size))
+            orders.add(order)
+        assert len(orders) == 5 or size < 12
+
+
+def test_another_seed_deals_documents_to_other_shards(make_docs):
+    rng = random.Random(5)
+    docs = make_docs([(i, " ".join(["w"] * rng.randrange(1, 90)), "abc"[i % 3]) for i in range(600)])
+    first, second = (
+        {r.doc_id: r for r in source_mix.taken_by_document(docs, seed=seed, block_words=100, shards=8).collect()} for seed in (0, 1)
+    )
+    assert sum(first[i].shards != second[i].shards for i in first) > 300
+    assert {x for r in first.values() for x in r.shards} == set(range(8))
+    for found in (first, second):
+        for source in range(3):
+            assert abs(sum(r.taken for i, r in found.items() if i % 3 == source) - found[source].target) <= 1
+
+
 def test_mix_takes_documents_whose_ids_repeat_or_are_missing(make_docs):
     rows = [(None if i % 3 else 7, " ".join([f"d{i}"] * (i + 1)), "a") for i in range(30)]
     texts = [r.text for r in source_mix.mixed_documents(make_docs(rows)).collect()]
