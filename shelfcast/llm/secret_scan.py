@@ -1,7 +1,7 @@
 """Finds credentials in text: known forms, and strings that look randomly generated.
 
 Known forms are assignments to password-like names, access key ids and long hexadecimal
-strings. Beyond these, every long run of key characters that has a digit is put to a
+strings. Beyond these, every long run of key characters is put to a
 battery of tests. Its encoding (hexadecimal, base 32 or base 64) is inferred from the
 characters used, then
 
@@ -14,11 +14,14 @@ Short strings can't reach small p-values. The Benjamini-Hochberg step over a doc
 candidates weighs each by its length, so that many short candidates don't use up the
 share of false discoveries that long ones are allowed.
 
-Built-in functions only: no shuffle, and no Python on the executors.
+Built-in functions only: no shuffle, and no Python on the executors. Arrays are gone
+through in blocks, so that a text with many secrets takes time in proportion to them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +35,14 @@ KINDS = {
     "assign": ASSIGNMENT,
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"(?<![0-9a-f])[0-9a-f]{24,}",
-    "random": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}",
+    "random": r"(?<![A-Za-z0-9+/_\x00-])[A-Za-z0-9+/_\x00-]{20,}={0,2}",
 }
 MIN_VALUE = 6
+#: Takes the place of each character of a known form, before random strings are looked for.
+HIDDEN = "\0"
+SPAN = "struct<start:int,rank:int,kind:string,end:int,value:string,byte:int>"
+#: Elements of an array that are gone through together.
+BLOCK = 512
 
 #: Encoding: its characters in order, and how many times more often than by chance two
 #: characters of an ordinary string agree.
@@ -45,34 +53,94 @@ ENCODINGS = {
 }
 
 
-def _hits(text: Column, kind: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(KINDS[kind]), F.lit(0))
+def _scan(
+    items: Column, state: Column, kind: str, step: Callable[[Column, Column, Column], tuple[Column, Column]],
+    shared: Callable[[Column, Column], Column] = lambda state, block: F.lit(0),
+) -> Column:
+    """What ``step`` gives for each element, as an array of type ``kind``.
+
+    ``step`` gets the state after the elements before, an element, and what ``shared``
+    made of the state and the elements of a whole block. It returns the new state and the
+    element's result. Appending copies an array, and naming a column copies its value, so
+    that both would take quadratic time without blocks. ``items`` must be a column.
+    """
+    empty = F.array().cast(f"array<{kind}>")
+
+    def add(acc: Column, item: Column) -> Column:
+        after, result = step(acc["state"], item, acc["shared"])
+        return F.struct(after.alias("state"), F.concat(acc["results"], F.array(result)).alias("results"), acc["shared"].alias("shared"))
 
+    def block(done: Column, number: Column) -> Column:
+        part, before = F.slice(items, number * BLOCK + 1, BLOCK), F.element_at(done, -1)["state"]
+        begin = F.struct(before.alias("state"), empty.alias("results"), shared(before, part).alias("shared"))
+        end = F.aggregate(part, begin, add, lambda acc: F.struct(acc["state"].alias("state"), acc["results"].alias("results")))
+        return F.concat(done, F.array(end))
 
-def _spans(text: Column, hits: Column, kind: str) -> Column:
-    """(start, rank, kind, end, value) of each hit, in code points.
+    numbers = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int"))
+    blocks = F.aggregate(numbers, F.array(F.struct(state.alias("state"), empty.alias("results"))), block)
+    return F.when(F.size(items) > 0, F.flatten(F.transform(blocks, lambda x: x["results"]))).otherwise(empty)
+
+
+def _with_spans(rows: DataFrame, text: str, kinds: list[str]) -> DataFrame:
+    """``rows`` with a column for each kind: the spans of its hits in the column ``text``.
 
     Splitting at the pattern gives the text between the hits, so that running lengths
     are the positions.
     """
-    rank = list(KINDS).index(kind)
-    gaps = F.split(text, KINDS[kind], -1)
-    empty = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,value:string>>")
-
-    def add(acc: Column, pair: Column) -> Column:
-        start = acc["end"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"),
-            pair["hit"].alias("value"),
-        )
-        return F.struct(end.alias("end"), F.concat(acc["spans"], F.array(span)).alias("spans"))
-
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(hits)), hits, lambda g, h: F.struct(g.alias("gap"), h.alias("hit")))
-    found = F.aggregate(
-        pairs, F.struct(F.lit(0).alias("end"), empty.alias("spans")), add, lambda acc: acc["spans"]
+    before = [F.col(c) for c in rows.columns]
+    hits = rows.select(*before, *[F.regexp_extract_all(text, F.lit(KINDS[k]), F.lit(0)).alias(k) for k in kinds])
+    pairs = hits.select(
+        *before,
+        *[
+            F.when(
+                F.size(k) > 0,
+                F.zip_with(F.slice(F.split(text, KINDS[k], -1), 1, F.size(k)), k, lambda g, h: F.struct(g.alias("gap"), h.alias("hit"))),
+            ).alias(k)
+            for k in kinds
+        ],
     )
-    return F.when(F.size(hits) > 0, found).otherwise(empty)
+
+    def spans(kind: str) -> Column:
+        def step(state: Column, pair: Column, _: Column) -> tuple[Column, Column]:
+            start, byte, length = state["end"] + F.length(pair["gap"]), state["byte"] + F.octet_length(pair["gap"]), F.length(pair["hit"])
+            span = F.struct(
+                start.alias("start"), F.lit(list(KINDS).index(kind)).alias("rank"), F.lit(kind).alias("kind"),
+                (start + length).alias("end"), pair["hit"].alias("value"), byte.alias("byte"),
+            )
+            return F.struct((start + length).alias("end"), (byte + length).alias("byte")), span
+
+        return _scan(F.col(kind), F.struct(F.lit(0).alias("end"), F.lit(0).alias("byte")), SPAN, step)
+
+    return pairs.select(*before, *[spans(k).alias(k) for k in kinds])
+
+
+def _replaced(text: Column, spans: Column, mask: str, each: bool) -> Column:
+    """``text`` with ``mask`` for each character of the spans, or once for each stretch of overlapping spans.
+
+    All characters of a span have one byte. Places are counted in bytes, as finding a
+    character in a text means going through it.
+    """
+
+    def stop(span: Column) -> Column:
+        return span["byte"] + span["end"] - span["start"]
+
+    def shared(end: Column, block: Column) -> Column:
+        content = F.substring(text.cast("binary"), end + 1, F.greatest(F.array_max(F.transform(block, stop)) - end, F.lit(0)))
+        return F.struct(end.alias("begin"), content.alias("content"))
+
+    def step(end: Column, span: Column, near: Column) -> tuple[Column, Column]:
+        gap = F.substring(near["content"], end - near["begin"] + 1, F.greatest(span["byte"] - end, F.lit(0))).cast("string")
+        times = F.greatest(stop(span) - F.greatest(end, span["byte"]), F.lit(0)) if each else (span["byte"] >= end).cast("int")
+        after = F.greatest(end, stop(span))
+        return after, F.struct(F.concat(gap, F.repeat(F.lit(mask), times)).alias("text"), after.alias("end"))
+
+    return _scan(spans, F.lit(0), "struct<text:string,end:int>", step, shared)
+
+
+def _joined(text: Column, parts: Column) -> Column:
+    """The text that the parts of ``_replaced`` make up."""
+    rest = F.substring(text.cast("binary"), F.element_at(parts, -1)["end"] + 1, F.octet_length(text)).cast("string")
+    return F.concat(F.array_join(F.transform(parts, lambda x: x["text"]), ""), rest)
 
 
 def _below(z: Column) -> Column:
@@ -144,28 +212,30 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
     has the strings that pass the randomness tests with at most ``false_share`` expected
     false discoveries and overlap none of the former. A null text has no spans.
     """
-    text = F.coalesce(F.col("doc.text"), F.lit(""))
-    hits = as_one_column(docs).select("doc", *[_hits(text, kind).alias(kind) for kind in KINDS])
-    spans = hits.select("doc", *[_spans(text, F.col(kind), kind).alias(kind) for kind in KINDS])
-    known = F.concat(
-        F.filter("assign", lambda x: F.length(F.regexp_extract(x["value"], ASSIGNMENT, 2)) >= MIN_VALUE),
-        F.col("access"), F.col("hex"),
+    texts = as_one_column(docs).select("doc", F.coalesce(F.col("doc.text"), F.lit("")).alias("text"))
+    based = _with_spans(texts, "text", ["assign", "access", "hex"]).select(
+        "doc", "text",
+        F.sort_array(
+            F.concat(
+                F.filter("assign", lambda x: F.length(F.regexp_extract(x["value"], ASSIGNMENT, 2)) >= MIN_VALUE),
+                F.col("access"), F.col("hex"),
+            )
+        ).alias("known"),
     )
-    based = spans.select("doc", known.alias("known"), "random")
-    fresh = based.select(
+    parts = based.select("doc", "text", "known", F.when(F.size("known") > 0, _replaced(F.col("text"), F.col("known"), HIDDEN, each=True)).alias("parts"))
+    rest = parts.select("doc", "known", F.when(F.size("parts") > 0, _joined(F.col("text"), F.col("parts"))).otherwise(F.col("text")).alias("rest"))
+    fresh = _with_spans(rest, "rest", ["random"]).select(
         "doc", "known",
         F.transform(
-            F.filter(
-                "random",
-                lambda x: ~x["value"].rlike("^[0-9]+$")
-                & ~F.exists("known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])),
-            ),
+            F.filter("random", lambda x: ~x["value"].contains(HIDDEN) & ~x["value"].rlike("^[0-9]+$")),
             lambda x: F.struct(x.alias("span"), _battery(x["value"]).alias("p")),
         ).alias("tested"),
     )
     weighed = fresh.select("doc", "known", F.when(F.size("tested") > 0, F.col("tested")).alias("tested")).select(
         "doc", "known", "tested",
-        (F.aggregate("tested", F.lit(0.0), lambda a, x: a + F.length(x["span"]["value"])) / F.size("tested")).alias("mean"),
+        computed_once(
+            F.aggregate("tested", F.lit(0.0), lambda a, x: a + F.length(x["span"]["value"])) / F.size("tested")
+        ).alias("mean"),
     )
     scored = weighed.select(
         "doc", "known",
@@ -200,20 +270,5 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]", **limits) -> DataFrame
     All documents stay, and texts without a secret don't change.
     """
     text = F.col("doc.text")
-
-    def cut(acc: Column, span: Column) -> Column:
-        gap = F.substr(text, acc["end"] + 1, span["start"] - acc["end"])
-        apart = span["start"] >= acc["end"]
-        return F.struct(
-            F.greatest(acc["end"], span["end"]).alias("end"),
-            F.when(apart, F.concat(acc["parts"], F.array(gap))).otherwise(acc["parts"]).alias("parts"),
-        )
-
-    masked = F.aggregate(
-        "spans",
-        F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts")),
-        cut,
-        lambda acc: F.concat(F.array_join(acc["parts"], mask), F.lit(mask), F.substr(text, acc["end"] + 1, F.length(text))),
-    )
-    changed = F.when(F.size("spans") > 0, masked).otherwise(text)
-    return find_secrets(docs, **limits).select(*with_text(docs.columns, changed))
+    parts = find_secrets(docs, **limits).select("doc", computed_once(_replaced(text, F.col("spans"), mask, each=False)).alias("parts"))
+    return parts.select(*with_text(docs.columns, F.when(F.size("parts") > 0, _joined(text, F.col("parts"))).otherwise(text)))
