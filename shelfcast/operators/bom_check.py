@@ -5,19 +5,27 @@ the checkpoint folder:
 
 * which nodes the catalog reaches: a breadth-first search over nodes (not paths), so it
   ends after at most as many rounds as the longest shortest path, cycles included;
-* which edges lie on a cycle of two or more nodes: nodes without incoming or without
-  outgoing edges cannot be on a cycle and are trimmed away round by round; on the core
-  that remains (empty for an acyclic graph) an edge ``u -> v`` is on a cycle exactly when
-  ``v`` reaches ``u``, which a transitive closure of the core decides.
+* which edges lie on a cycle of two or more nodes: those inside a strongly connected
+  component. Nodes without incoming or without outgoing edges are on no cycle and are
+  trimmed away, which soon leaves nothing of an ordinary BOM. In what remains every node
+  has a random label and learns the largest one among the nodes above it and among those
+  below it. If these are equal, it lies on a cycle with the nodes of those labels. An edge
+  whose ends have learnt different labels is on no cycle. The others go into the next
+  turn with new labels; about as many turns are needed as halvings of the longest path.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.scratch import materialize, scratch_path
 
+#: Random labels of a node. More of them decide more edges in a turn.
+LABELS = 4
+
 PROBLEMS = ["null_parent", "null_child", "null_quantity", "self_edge", "repeated", "cycle"]
 
 
@@ -62,49 +70,75 @@ def reachable_nodes(roots: DataFrame, edges: DataFrame) -> DataFrame:
     return spark.read.schema(frontier.schema).parquet(base).select("node_id")
 
 
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """``edges`` without those whose parent has no parent or whose child has no child."""
+    has_out = edges.select(F.col("parent_id").alias("node")).distinct()
+    has_in = edges.select(F.col("child_id").alias("node")).distinct()
+    return edges.join(has_out, edges["child_id"] == has_out["node"], "left_semi").join(
+        has_in, edges["parent_id"] == has_in["node"], "left_semi"
+    )
+
+
+def _largest_labels(edges: DataFrame, turn: int) -> DataFrame:
+    """(node, above, below): the largest labels among all nodes from which edges lead to a node, or to which they lead from it.
+
+    The node itself counts, too. A round passes labels on along the edges. It also takes
+    over the labels of a node further away, whose distance doubles each round, so that long
+    paths take few rounds.
+    """
+    both = F.explode(F.array(
+        F.struct(F.lit(True).alias("up"), F.col("parent_id").alias("source"), F.col("child_id").alias("target")),
+        F.struct(F.lit(False).alias("up"), F.col("child_id").alias("source"), F.col("parent_id").alias("target")),
+    ))
+    ways = materialize(edges.select(both.alias("way")).select("way.*"), "bom-ways")
+    names = [f"label{i}" for i in range(LABELS)]
+    nodes = ways.select("up", F.explode(F.array("source", "target")).alias("node")).distinct()
+    first = ways.groupBy("up", F.col("target").alias("node")).agg(F.max("source").alias("far"))
+    now = materialize(
+        nodes.join(first, ["up", "node"], "left").select(
+            "up", "node", F.coalesce("far", "node").alias("far"),
+            *[F.xxhash64("node", F.lit(turn * LABELS + i)).alias(x) for i, x in enumerate(names)],
+        ),
+        "bom-labels",
+    )
+    moved = True
+    while moved:
+        sources = now.withColumnRenamed("node", "source").drop("far")
+        passed = ways.join(sources, ["up", "source"]).groupBy("up", F.col("target").alias("node")).agg(*[F.max(x).alias(f"passed_{x}") for x in names])
+        ahead = now.select("up", F.col("node").alias("far"), F.col("far").alias("next"), *[F.col(x).alias(f"far_{x}") for x in names])
+        best = {x: F.greatest(x, f"passed_{x}", f"far_{x}") for x in names}
+        changed = reduce(Column.__or__, [best[x] > F.col(x) for x in names])
+        now = materialize(
+            now.join(ahead, ["up", "far"]).join(passed, ["up", "node"], "left")
+            .select("up", "node", F.col("next").alias("far"), *[best[x].alias(x) for x in names], changed.alias("moved")),
+            "bom-labels",
+        )
+        moved = bool(now.where("moved").limit(1).count())
+        now = now.drop("moved")
+    labels = F.array(*names)
+    return now.groupBy("node").agg(F.max(F.when(F.col("up"), labels)).alias("above"), F.max(F.when(~F.col("up"), labels)).alias("below"))
+
+
 def cycle_edges(edges: DataFrame) -> DataFrame:
     """Distinct (parent_id, child_id) of edges on a directed cycle through 2+ distinct nodes."""
-    spark: SparkSession = edges.sparkSession
-    core = _proper_edges(edges)
-    base = scratch_path(spark, "bom-cycle-core")
-    size = None
-    index = 0
-    while True:
-        core = _write_round(core, base, index)
-        current = core.count()
-        if current == 0 or current == size:
-            break
-        size = current
-        has_out = core.select(F.col("parent_id").alias("node")).distinct()
-        has_in = core.select(F.col("child_id").alias("node")).distinct()
-        core = core.join(has_out, core["child_id"] == has_out["node"], "left_semi").join(
-            has_in, core["parent_id"] == has_in["node"], "left_semi"
+    rest = materialize(_proper_edges(edges), "bom-cycle-edges")
+    found, size, turn = rest.limit(0), rest.count(), 0
+    while size:
+        core = materialize(_trimmed(rest), "bom-cycle-core")
+        left = core.count()
+        if left <= 0.9 * size:
+            rest, size = core, left
+            continue
+        known = materialize(_largest_labels(core, turn).select("node", F.struct("above", "below").alias("known")), "bom-known")
+        split = materialize(
+            core.join(known.toDF("parent_id", "known"), "parent_id").join(known.toDF("child_id", "other"), "child_id")
+            .where("known = other").select("parent_id", "child_id", (F.col("known.above") == F.col("known.below")).alias("looped")),
+            "bom-cycle-split",
         )
-        index += 1
-    if size is None or current == 0:
-        return core
-    closure_base = scratch_path(spark, "bom-cycle-closure")
-    pairs = core.select(F.col("parent_id").alias("src"), F.col("child_id").alias("dst"))
-    added = _write_round(pairs, closure_base, 0)
-    index = 0
-    while True:
-        known = spark.read.schema(added.schema).parquet(closure_base)
-        step = (
-            added.join(core, added["dst"] == core["parent_id"])
-            .select("src", F.col("child_id").alias("dst"))
-            .distinct()
-            .join(known, ["src", "dst"], "left_anti")
-        )
-        index += 1
-        added = _write_round(step, closure_base, index)
-        if added.limit(1).count() == 0:
-            break
-    closure = spark.read.schema(added.schema).parquet(closure_base)
-    return core.join(
-        closure,
-        (core["child_id"] == closure["src"]) & (core["parent_id"] == closure["dst"]),
-        "left_semi",
-    )
+        found = found.union(split.where("looped").drop("looped"))
+        rest, turn = split.where("not looped").drop("looped"), turn + 1
+        size = rest.count()
+    return found
 
 
 def bom_edge_check(products: DataFrame, edges: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from fixtures import bom_edges, bom_products
 from pyspark.sql import functions as F
@@ -106,6 +108,45 @@ def _edge_table(spark, rows):
     return spark.createDataFrame(rows, BOM_EDGE_SCHEMA)
 
 
+def _on_cycles(pairs):
+    """Edges between different nodes that reach each other, by search from every node."""
+    ahead = {}
+    for a, b in pairs:
+        ahead.setdefault(a, set()).add(b)
+    reached = {}
+    for start in ahead:
+        seen, todo = set(), [start]
+        while todo:
+            for b in ahead.get(todo.pop(), ()):
+                if b not in seen:
+                    seen.add(b)
+                    todo.append(b)
+        reached[start] = seen
+    return {(a, b) for a, b in pairs if a != b and a in reached.get(b, ())}
+
+
+def test_cycle_edges_match_a_search_from_every_node(spark):
+    rng = random.Random(7)
+    pairs = {(f"{g}-{rng.randrange(12)}", f"{g}-{rng.randrange(12)}") for g in range(12) for _ in range(g + 8)}
+    pairs |= {(f"x{i}", f"x{i + 1}") for i in range(40)} | {("x40", "0-0"), ("x41", "x41")}
+    found = bom_check.cycle_edges(_edge_table(spark, [(a, b, 1.0) for a, b in sorted(pairs)])).collect()
+    assert len(found) == len({tuple(r) for r in found})
+    assert {tuple(r) for r in found} == _on_cycles(pairs)
+
+
+def test_a_long_ring_and_a_long_chain(spark):
+    ring = [(f"r{i}", f"r{(i + 1) % 10_000}", 1.0) for i in range(10_000)]
+    chain = [(f"c{i}", f"c{i + 1}", 1.0) for i in range(150)]
+    found = bom_check.cycle_edges(_edge_table(spark, [*ring, *chain, ("c150", "r0", 1.0)]))
+    assert sorted(map(tuple, found.collect())) == sorted((a, b) for a, b, _ in ring)
+
+
+def test_a_walk_that_looks_for_cycles_goes_on_without_them(spark, monkeypatch):
+    monkeypatch.setattr(bom, "FIRST_CYCLE_CHECK", 8)
+    chain = _edge_table(spark, [(str(i), str(i + 1), 1.0) for i in range(1, 20)])
+    assert _explode(bom_products(spark, [1]), chain) == {("1", "20"): 1.0}
+
+
 def test_deep_chain_is_walked_to_its_end(spark):
     chain = _edge_table(spark, [(str(i), str(i + 1), 1.0) for i in range(1, 31)])
     assert _explode(bom_products(spark, [1]), chain) == {("1", "31"): 1.0}
