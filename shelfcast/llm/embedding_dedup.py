@@ -2,13 +2,16 @@
 
 Reference vectors, the pivots, are taken from the table itself. A vector is described by
 its nearest pivots in order. Two vectors are compared if their lists share at least three
-pivots, which an inverted list for each set of three finds without counting. The pivots
+pivots (or all, if there are fewer), which an inverted list for each set of three finds
+without counting. The pivots
 are further apart than linked vectors, so that a group of near-copies has few of its own
 and its members have the others in common.
 
 A group with a large share of the table would fill some of these lists. The sample that
 pivots are chosen from shows such groups, and regions around their densest points take
-them out of the lists. By the angles, a vector outside a region can only have links into
+them out of the lists. Smaller groups don't show in the sample but in lists that
+are longer than others: a sample of the vectors in such lists gives further regions,
+until no list is long, no group is behind it, or enough were found. By the angles, a vector outside a region can only have links into
 it if it is within the region's radius and one linking angle of the centre; all of those
 are compared with the region's members, block by block. The members of a narrow region,
 within half the linking angle of its centre, are all linked to each other: they are
@@ -35,6 +38,8 @@ SAMPLE, NEAREST, SHARED = 1024, 10, 3
 SPACING = 1.2
 #: Vectors of the sample that make a region.
 CROWD = 4
+#: Vectors that make a list long, and how often regions are looked for. Lists that are long after that work like others.
+LONG_LIST, SEARCHES = 128, 8
 #: Vectors of a region that are compared at a time.
 BLOCK = 4096
 #: Room for rounding where an angle decides a link without a comparison.
@@ -85,7 +90,8 @@ def _describe(vectors: DataFrame, pivots: np.ndarray, centres: np.ndarray, radii
     vectors of the later one, so ``near`` has only regions before a vector's own.
     """
     inner, reach = np.cos(radii) + SLACK, np.cos(np.minimum(radii + angle, math.pi)) - SLACK
-    triples = np.array(list(combinations(range(min(NEAREST, len(pivots))), SHARED)), np.int64).reshape(-1, SHARED)
+    shared = min(SHARED, len(pivots))
+    triples = np.array(list(combinations(range(min(NEAREST, len(pivots))), shared)), np.int64)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,7 +108,7 @@ def _describe(vectors: DataFrame, pivots: np.ndarray, centres: np.ndarray, radii
                     lists: list[int] = []
                     if region is None:
                         nearest = np.sort(np.argsort(-to_pivots, kind="stable")[:NEAREST])
-                        lists = (nearest[triples] @ (len(pivots) ** np.arange(SHARED))).tolist()
+                        lists = (nearest[triples] @ (len(pivots) ** np.arange(shared))).tolist()
                     rows[i] = (units[i].tobytes(), region, near, lists)
                 unit, regions, near_, lists_ = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
@@ -116,6 +122,15 @@ def _describe(vectors: DataFrame, pivots: np.ndarray, centres: np.ndarray, radii
     )
 
 
+def _in_long_lists(index: DataFrame, size: int) -> np.ndarray:
+    """Unit vectors of up to ``SAMPLE`` vectors in long lists, picked by a hash of their ids."""
+    listed = index.select("vec_id", F.explode("lists").alias("list"))
+    long = listed.groupBy("list").count().where(F.col("count") > LONG_LIST).select("list")
+    ids = listed.join(long, "list", "left_semi").select("vec_id").distinct()
+    picked = index.join(ids, "vec_id", "left_semi").select("vec_id", "unit").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()
+    return np.frombuffer(b"".join(x.unit for x in picked)).reshape(-1, size)
+
+
 def _first_of_each(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row and column of a link matrix, the first row that links reach from it, or -1."""
     rows, columns = np.full(linked.shape[0], -1), np.full(linked.shape[1], -1)
@@ -210,8 +225,16 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     pivots = choose_pivots(np.array(sample), SPACING * angle)
     centres, radii = choose_regions(np.array(sample), angle)
+    for search in range(SEARCHES + 1):
+        order = np.argsort(radii, kind="stable")  # the narrow ones first
+        centres, radii = centres[order], radii[order]
+        index = materialize(_describe(vectors, pivots, centres, radii, angle), "pivot-index")
+        crowded = _in_long_lists(index, pivots.shape[1]) if search < SEARCHES else centres[:0]
+        more, wider = choose_regions(crowded, angle) if len(crowded) else (crowded, radii[:0])
+        if not len(more):
+            break
+        centres, radii = np.concatenate([centres, more]), np.concatenate([radii, wider])
     narrow = int((radii < angle).sum())
-    index = materialize(_describe(vectors, pivots, centres, radii, angle), "pivot-index")
     balls = materialize(
         index.where(F.col("region") < narrow).groupBy("region").agg(F.count("*").alias("members"), F.min("vec_id").alias("least")), "balls"
     )

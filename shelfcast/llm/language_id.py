@@ -28,6 +28,7 @@ from shelfcast.llm.sampling import sample_ids
 FEATURES = 1 << 18
 #: Words that one document gives to a training chain, and those of a chain.
 STRETCH, CHAIN = 12, 48
+LONG_WORD = 256
 
 
 @dataclass
@@ -65,16 +66,22 @@ def _number(words: list[bytes]) -> tuple[list[bytes], np.ndarray]:
     return list(places), numbers
 
 
-def fit_tagger(texts: list[bytes], labels: list[str], rounds: int = 60, seed: int = 0) -> WordTagger:
+def cut_stretches(text: bytes) -> list[bytes]:
+    """Up to eight stretches of a text, picked at random but always the same, for training chains.
+
+    Of words over ``LONG_WORD`` bytes, only so many bytes are learnt from.
+    """
+    words = text.lower().split()
+    picked = np.random.default_rng(crc32(text)).permutation(range(0, len(words), STRETCH))[: CHAIN // STRETCH * 2]
+    return [b" ".join(x[:LONG_WORD] for x in words[at : at + STRETCH]) for at in picked]
+
+
+def fit_tagger(parts: list[bytes], labels: list[str], rounds: int = 60, seed: int = 0) -> WordTagger:
     """Maximum likelihood on chains of stretches from labelled texts, with a small ridge penalty."""
     languages = sorted(set(labels))
     count = len(languages)
     rng = np.random.default_rng(seed)
-    stretches = []
-    for text, label in zip(texts, labels, strict=True):
-        words = text.lower().split()
-        for at in rng.permutation(range(0, len(words), STRETCH))[: CHAIN // STRETCH * 2]:
-            stretches.append((words[at : at + STRETCH], languages.index(label)))
+    stretches = [(part.split(), languages.index(label)) for part, label in zip(parts, labels, strict=True)]
     # Half of the stretches follow one of the same language.
     order = sorted(range(len(stretches)), key=lambda i: (stretches[i][1], rng.random()))
     pairs = [order[i : i + 2] for i in range(0, len(order), 2)]
@@ -141,12 +148,21 @@ def identify_languages(docs: DataFrame, parts: int = 5, held_out: int = 0, most:
     of them in part ``held_out`` of the ids' hash split into ``parts``. ``score`` is
     the mean probability of the language over all words, ``switches`` how often the
     likeliest language changes from word to word. A text that is null or has no letter
-    is 'und' with score 0, and so is every text if nothing is labelled.
+    is 'und' with score 0, and so is every text if nothing is labelled. Rows with the same
+    id are told apart by nothing else: each gets a row of its own, and all that have a
+    language are learnt from if their id is picked.
     """
     out = id_split(F.col("doc_id"), parts) == held_out
     ids = sample_ids(docs.where(~out & F.col("lang").isNotNull() & F.col("text").isNotNull()), most, "lang")
-    sample = docs.join(F.broadcast(ids.select("doc_id")), "doc_id", "left_semi").select("text", "lang").collect()
-    tagger = fit_tagger([x.text.encode() for x in sample], [x.lang for x in sample]) if sample else None
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(x, y) for text, y in zip(utf8(batch), batch.column("lang").to_pylist(), strict=True) for x in cut_stretches(text)]
+            yield pa.RecordBatch.from_pylist([{"part": x, "lang": y} for x, y in found], pa.schema([("part", pa.binary()), ("lang", pa.string())]))
+
+    chosen = docs.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id", "left_semi").where("lang is not null and text is not null")
+    sample = sorted(chosen.select("text", "lang").mapInArrow(stretches, "part binary, lang string").collect())
+    tagger = fit_tagger([bytes(x.part) for x in sample], [x.lang for x in sample]) if sample else None
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 8 << 20):

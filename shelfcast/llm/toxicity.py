@@ -61,13 +61,19 @@ def severity_grades(words: list[np.ndarray], toxic: np.ndarray, telling: np.ndar
     return np.where(toxic, np.clip(found, 1, 3), 0).astype(int)
 
 
-def fit_ordinal(words: list[np.ndarray], grades: np.ndarray, rounds: int = 200, ridge: float = 0.3) -> OrdinalModel:
-    """Penalised maximum likelihood of the cumulative-link model over documents given as word numbers."""
+def fit_ordinal(
+    words: list[np.ndarray], grades: np.ndarray, counts: np.ndarray | None = None, rounds: int = 200, ridge: float = 0.3
+) -> OrdinalModel:
+    """Penalised maximum likelihood of the cumulative-link model over documents given as word numbers.
+
+    ``counts`` says how many documents each one stands for, on average one.
+    """
+    counts = np.ones(len(words)) if counts is None else counts
     top = int(grades.max(initial=0)) or 1
     used, flat = np.unique(np.concatenate([np.zeros(0, np.int64), *words]), return_inverse=True)
     owner = np.repeat(np.arange(len(words)), [len(x) for x in words])
     weights, levels = np.zeros(len(used)), np.arange(top)
-    shares = np.array([(grades > k).mean() for k in levels]).clip(1e-4, 1 - 1e-4)
+    shares = np.array([np.average(grades > k, weights=counts) for k in levels]).clip(1e-4, 1 - 1e-4)
     thresholds = np.log((1 - shares) / shares)
     values = [weights, thresholds]
     means, squares = [np.zeros_like(x) for x in values], [np.zeros_like(x) for x in values]
@@ -79,7 +85,7 @@ def fit_ordinal(words: list[np.ndarray], grades: np.ndarray, rounds: int = 200,
         high, low = ends[rows, grades], ends[rows, grades + 1]
         chance = np.maximum(high - low, 1e-9)
         # The grade's probability is high - low; both are logistic functions of the score.
-        up, down = high * (1 - high) / chance, low * (1 - low) / chance
+        up, down = counts * high * (1 - high) / chance, counts * low * (1 - low) / chance
         pull = up - down
         slope = np.bincount(flat, -pull[owner], len(used)) + ridge * values[0]
         turn_slope = np.array([up[grades == k + 1].sum() - down[grades == k].sum() for k in levels])
@@ -96,11 +102,12 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8192) -> Data
     """Every document's expected severity: (doc_id, severity, grade, toxic).
 
     ``labels`` has (doc_id, toxic 0 or 1); the model learns from at most ``most`` toxic
-    and as many other documents. ``severity`` is the expected grade, 0 to 3, ``grade``
+    and as many other documents, which count in the fit for as many as there are. ``severity`` is the expected grade, 0 to 3, ``grade``
     the likeliest one, and ``toxic`` whether a grade above 0 is likelier than not. A
     null text counts as empty. Without labels everything has severity 0.
     """
-    ids = sample_ids(labels.where("toxic in (0, 1)"), most, "toxic")
+    labelled = labels.where("toxic in (0, 1)")
+    ids = sample_ids(labelled, most, "toxic")
 
     def numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +123,10 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8192) -> Data
     model = None
     if toxic.any():
         telling = telling_words(words, toxic)
-        model = fit_ordinal([x[telling[x] != 0] for x in words], severity_grades(words, toxic, telling))
+        all_toxic, every = labelled.agg(F.sum("toxic"), F.count("*")).first()
+        share = all_toxic / every
+        counts = np.where(toxic, share / toxic.mean(), (1 - share) / max(1 - toxic.mean(), 1e-9))
+        model = fit_ordinal([x[telling[x] != 0] for x in words], severity_grades(words, toxic, telling), counts)
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -156,6 +156,36 @@ def test_links_inside_a_large_loose_group_are_found(spark, share):
     assert {rows[i].component_id for i in range(size)} == {0}
 
 
+@pytest.mark.parametrize("size", [2, 4, 10])
+def test_links_in_small_tables(spark, size):
+    """Made-up vectors in close pairs, the first pair equal."""
+    rng = np.random.default_rng(size)
+    vectors = np.repeat(rng.normal(size=(size // 2, 16)), 2, 0)
+    vectors[3::2] += 0.1 * rng.normal(size=(size // 2 - 1, 16))
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(vectors)], "vec_id long, embedding array<double>")
+    rows = {tuple(r)[:3] for r in embedding_dedup.near_duplicates(table).collect()}
+    assert rows == {(i, 1, i - i % 2) for i in range(size)}
+
+
+def test_groups_too_small_for_the_sample_are_compared_in_blocks(spark, monkeypatch):
+    """Made-up vectors with loose groups of which the first sample has three members at most."""
+    monkeypatch.setattr(embedding_dedup, "LONG_LIST", 12)
+    monkeypatch.setattr(embedding_dedup, "SAMPLE", 256)
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(6000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for start in range(0, 120, 30):
+        vectors[start : start + 30] = vectors[start] + np.sqrt(1 / 0.93 - 1) * vectors[start : start + 30]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (vectors @ vectors.T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(vectors)], "vec_id long, embedding array<double>")
+    links = np.zeros(len(vectors), int)
+    for r in embedding_dedup.near_duplicates(table).collect():
+        links[r.vec_id] = r.n_links
+    assert (links <= linked.sum(1)).all()
+    assert links.sum() >= 0.95 * linked.sum()
+
+
 def test_empty_tables(spark, make_docs):
     assert simhash_dedup.near_duplicates(make_docs([])).count() == 0
     assert embedding_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0

@@ -92,6 +92,36 @@ def test_toxicity_of_unlabelled_texts(spark, corpus):
         assert 0 <= found[k].severity <= 3
 
 
+def test_a_bounded_sample_gives_the_verdicts_of_the_full_one():
+    """Made-up documents, a tenth of them toxic; all toxic ones are in the sample but a part of the others."""
+    rng = np.random.default_rng(3)
+    toxic = np.arange(4000) % 10 == 0
+    words = [np.flatnonzero(rng.random(40) < np.where(np.arange(40) < 8, 0.35 if bad else 0.08, 0.2)) for bad in toxic]
+    grades = toxic.astype(int)
+    full = toxicity.fit_ordinal(words, grades)
+    picked = np.flatnonzero(toxic | (np.arange(4000) % 4 == 1))
+    share, own = toxic.mean(), toxic[picked].mean()
+    counts = np.where(toxic[picked], share / own, (1 - share) / (1 - own))
+    sampled = toxicity.fit_ordinal([words[i] for i in picked], grades[picked], counts)
+    plain = toxicity.fit_ordinal([words[i] for i in picked], grades[picked])
+
+    def verdicts(model):
+        return model.above(np.array([model.weights[x].sum() for x in words]))[:, 0] >= 0.5
+
+    changed = (verdicts(full) != verdicts(sampled)).sum()
+    assert changed < 0.02 * len(words) and changed < (verdicts(full) != verdicts(plain)).sum() / 2
+
+
+def test_languages_with_repeated_ids_without_a_language(spark, corpus):
+    rows = [(i, "the river and the wood " * 40, "en", "a", 1) for i in range(40)]
+    rows += [(i, "der fluss und das holz " * 40, "de", "a", 1) for i in range(40, 80)]
+    rows += [(i, None if i % 2 else "x" * 100_000, None, "a", 1) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = language_id.identify_languages(docs).collect()
+    assert len(found) == 160
+    assert sum(r.lang_pred == ("en" if r.doc_id < 40 else "de") for r in found) >= 80
+
+
 def test_quality_of_held_out_texts(spark, corpus):
     rows = [(i, text if i % 3 else text.replace(" ", "%% ").upper(), lang) for i, text, lang in corpus * 1]
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i, _, _ in rows], "doc_id long, quality int")
