@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import activity, bom, bom_check, features
-from shelfcast.plans import forecast, materials, stock
+from shelfcast.plans import forecast, materials, stock, tuning
 from shelfcast.scratch import materialize
 from shelfcast.sources import tables as src
 
@@ -199,6 +199,11 @@ def forecast_backtest(spark: SparkSession, tables: str) -> DataFrame:
     return forecast.forecast_backtest(_products(spark, tables), _sales(spark, tables), DEFAULTS)
 
 
+def forecast_tuning_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Errors of past forecasts by step size and by coefficient, with the best of each."""
+    return tuning.forecast_tuning_job(_products(spark, tables), _sales(spark, tables), DEFAULTS)
+
+
 def forecast_accuracy_by_route(spark: SparkSession, tables: str) -> DataFrame:
     """Backtest errors per pt and route: does the regression beat the baseline?"""
     return forecast.forecast_accuracy_by_route(forecast_backtest(spark, tables))

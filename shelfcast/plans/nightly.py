@@ -19,10 +19,10 @@ from shelfcast.plans.forecast import (
     sales_forecast,
 )
 from shelfcast.plans.materials import BOM_SLICE, check_integer_ids, composition_rows
-from shelfcast.plans.report_job import replace_report
+from shelfcast.plans.report_job import stage_report
 from shelfcast.plans.stock import material_shortfall
 from shelfcast.scratch import materialize
-from shelfcast.sources.catalog import replace_partition, replace_table
+from shelfcast.sources.catalog import stage_partition, stage_table
 from shelfcast.sources.tables import read_bom_edges, read_products, read_sales, read_stock
 
 
@@ -42,8 +42,8 @@ class PlanningTables:
 def nightly_planning_job(spark: SparkSession, tables: PlanningTables, params: ForecastParams, task_id: str) -> DataFrame:
     """Forecast, explode and find shortages, then publish all three.
 
-    All results are computed and checked before any table changes; missing targets are
-    created. Returns the rows and the total of each written table by ``pt``.
+    All results are computed, checked and written, and all targets are checked, before any
+    table changes; missing targets are created. Returns the rows and the total of each written table by ``pt``.
     """
     params = params.validated()
     begin = format_stamp(dt.datetime.now())
@@ -58,9 +58,13 @@ def nightly_planning_job(spark: SparkSession, tables: PlanningTables, params: Fo
     end = format_stamp(max(dt.datetime.now(), dt.datetime.fromisoformat(begin)))
     report = materialize(forecast_report(forecast, task_id, begin, end), "report")
 
-    replace_report(report, tables.report, "replace_all")
-    replace_partition(needs.drop("pt"), tables.composition, "pt", BOM_SLICE)
-    replace_table(shortage, tables.shortage)
+    ready = [
+        stage_report(report, tables.report),
+        stage_partition(needs.drop("pt"), tables.composition, "pt", BOM_SLICE),
+        stage_table(shortage, tables.shortage),
+    ]
+    for publish in ready:
+        publish()
     written = [
         ("shell_task_info", tables.report, "result"),
         ("composition", tables.composition, "composition_num"),

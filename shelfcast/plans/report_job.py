@@ -24,7 +24,7 @@ from shelfcast.plans.forecast import (
     sales_forecast,
 )
 from shelfcast.scratch import materialize
-from shelfcast.sources.catalog import replace_table
+from shelfcast.sources.catalog import Publish, stage_table
 from shelfcast.sources.tables import read_products, read_report_rows, read_sales
 
 
@@ -34,6 +34,11 @@ def _check_results(rows: DataFrame) -> None:
         raise NonFiniteForecast(f"report rows without a finite result: {bad}")
 
 
+def stage_report(report: DataFrame, table: str) -> Publish:
+    """Write and check the new rows of the report table; the returned function publishes them."""
+    return stage_table(read_report_rows(report.sparkSession, report), table, check=_check_results)
+
+
 def replace_report(report: DataFrame, table: str, mode: str) -> DataFrame:
     """Replace every row of the catalog table ``table``; ``mode`` must be 'replace_all'.
 
@@ -43,10 +48,8 @@ def replace_report(report: DataFrame, table: str, mode: str) -> DataFrame:
     """
     if mode != "replace_all":
         raise ValueError("the report table only supports mode='replace_all'")
-    spark = report.sparkSession
-    rows = read_report_rows(spark, report)
-    replace_table(rows, table, check=_check_results)
-    return spark.table(table)
+    stage_report(report, table)()
+    return report.sparkSession.table(table)
 
 
 def sales_forecast_job(

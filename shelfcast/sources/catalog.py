@@ -6,6 +6,10 @@ Until then readers see the old rows, so a run that fails or stops leaves the tab
 was and can be started again. The result is an ordinary table: ``spark.table`` and SQL
 read it. Sessions that read the table before may have to run ``REFRESH TABLE``.
 
+Writing and publishing can be done apart: ``stage_table`` and ``stage_partition`` check
+the target and write the rows, and return what publishes them. A run with several targets
+so changes none of them before all are ready.
+
 The old folders stay, for queries that still read them; the table's owner may remove
 them later.
 """
@@ -20,6 +24,8 @@ from pyspark.sql import functions as F
 
 #: Receives the written rows before they are published, and raises to stop the write.
 Check = Callable[[DataFrame], None]
+#: Makes rows that are already written the content of their table.
+Publish = Callable[[], object]
 
 FORMATS = ("parquet", "orc")
 
@@ -67,36 +73,53 @@ def _conform(rows: DataFrame, present: DataFrame, table: str) -> DataFrame:
     return rows.select(*[F.col(f"`{name}`") for name in present.columns])
 
 
-def replace_table(rows: DataFrame, table: str, check: Check | None = None) -> None:
-    """Make ``rows`` the whole content of ``table``, which is created if it is missing."""
+def stage_table(rows: DataFrame, table: str, check: Check | None = None) -> Publish:
+    """Write ``rows`` as the new content of ``table``; the returned function puts them in place.
+
+    A missing table is created then.
+    """
     spark = rows.sparkSession
     if not spark.catalog.tableExists(table):
-        folder = _write(rows, table, _home(spark, table), FORMATS[0], check)
-        spark.catalog.createTable(table, path=folder, source=FORMATS[0], schema=rows.schema)
-        return
+        new = _write(rows, table, _home(spark, table), FORMATS[0], check)
+        return lambda: spark.catalog.createTable(table, path=new, source=FORMATS[0], schema=rows.schema)
     if any(c.isPartition for c in spark.catalog.listColumns(table)):
         raise ValueError(f"{table} is partitioned; replace its partitions one by one")
     stored, home = _stored(spark, table)
     folder = _write(_conform(rows, spark.table(table), table), table, home, stored, check)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(folder)}")
+    return lambda: spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(folder)}")
 
 
-def replace_partition(rows: DataFrame, table: str, column: str, value: int, check: Check | None = None) -> None:
-    """Make ``rows`` the whole content of the partition ``column = value`` of ``table``.
+def replace_table(rows: DataFrame, table: str, check: Check | None = None) -> None:
+    """Make ``rows`` the whole content of ``table``, which is created if it is missing."""
+    stage_table(rows, table, check)()
+
+
+def stage_partition(rows: DataFrame, table: str, column: str, value: int, check: Check | None = None) -> Publish:
+    """Write ``rows`` as the new partition ``column = value`` of ``table``; the returned function puts them in place.
 
     ``rows`` come without that column. Other partitions are kept, and without rows the
-    partition becomes empty. A missing table is created.
+    partition becomes empty. A missing table is created then.
     """
     spark = rows.sparkSession
     if not spark.catalog.tableExists(table):
-        empty = rows.limit(0).withColumn(column, F.lit(value))
-        spark.createDataFrame([], empty.schema).write.partitionBy(column).saveAsTable(table, format=FORMATS[0])
+        new = _write(rows, table, _home(spark, table), FORMATS[0], check)
+        schema = rows.limit(0).withColumn(column, F.lit(value)).schema
+
+        def create() -> None:
+            spark.createDataFrame([], schema).write.partitionBy(column).saveAsTable(table, format=FORMATS[0])
+            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({column} = {int(value)}) LOCATION {_quoted(new)}")
+
+        return create
     if [c.name for c in spark.catalog.listColumns(table) if c.isPartition] != [column]:
         raise ValueError(f"{table} is not partitioned by {column} alone")
     stored, home = _stored(spark, table)
     folder = _write(_conform(rows, spark.table(table).drop(column), table), table, home, stored, check)
     partition = f"PARTITION ({column} = {int(value)})"
-    if spark.sql(f"SHOW PARTITIONS {table}").where(F.col("partition") == f"{column}={int(value)}").count():
-        spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {_quoted(folder)}")
-    else:
-        spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION {_quoted(folder)}")
+    present = spark.sql(f"SHOW PARTITIONS {table}").where(F.col("partition") == f"{column}={int(value)}").count()
+    change = f"{partition} SET LOCATION" if present else f"ADD {partition} LOCATION"
+    return lambda: spark.sql(f"ALTER TABLE {table} {change} {_quoted(folder)}")
+
+
+def replace_partition(rows: DataFrame, table: str, column: str, value: int, check: Check | None = None) -> None:
+    """Make ``rows`` the whole content of the partition ``column = value`` of ``table``, as ``stage_partition`` says."""
+    stage_partition(rows, table, column, value, check)()
