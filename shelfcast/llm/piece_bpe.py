@@ -4,15 +4,18 @@ Byte-pair encoding merges the best pair until none is left, which takes a priori
 over the whole text. Here a table keeps the last token of each prefix's encoding instead.
 That token is unique: of all vocabulary entries that end at a position, which an
 automaton finds in one pass, only one is compatible with the last token of the prefix
-before it. Two tokens are compatible if merging their joined text gives just these two.
+before it. Two tokens are compatible if merging their joined text gives just these two,
+which the order of the merges in each of them tells.
 The ids are then read off the table from the end backwards, so time is linear in the text.
 
-No entry of such a vocabulary goes on after a space, so words are encoded by themselves,
-and the ids of short words are kept for their next occurrence.
+No entry of such a vocabulary goes on after a space, and few have both letters and marks.
+So words, and the letters and marks in them, are encoded by themselves, and the ids of
+short ones are kept for their next occurrence.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from array import array
 from collections.abc import Iterator
@@ -27,7 +30,14 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from shelfcast.llm.documents import beside_text, small_batches
 
 SPACE = "▁"
-CACHED_WORDS, CACHED_LENGTH = 500_000, 32
+#: Stands between words while a text is split; not a character.
+CUT = "\uffff"
+#: Ways to divide texts, the finest first: into Latin letters and others, or at spaces only.
+DIVISIONS = (
+    f"{SPACE}*[A-Za-zÀ-ɏ]+|{SPACE}*[^{SPACE}A-Za-zÀ-ɏ]+|{SPACE}+",
+    f"{SPACE}*[^{SPACE}]+|{SPACE}+",
+)
+CACHED_WORDS, CACHED_LENGTH = 1_000_000, 32
 #: Bytes of text in work at a time.
 BATCH = 8 << 20
 
@@ -46,8 +56,10 @@ class PieceTokenizer:
         self.byte_ids = {int(names[i][1:-1], 16): i for i in of_byte}
         marks = {i for i in range(len(model)) if model.is_control(i) or model.is_unknown(i)}
         self.ids = {name: i for i, name in enumerate(names) if i not in marks and not model.is_byte(i)}
-        if any(SPACE in name.lstrip(SPACE) for name in self.ids):
+        whole = [x for x in DIVISIONS if all(re.fullmatch(x, name) for name in self.ids)]
+        if not whole:
             raise ValueError(f"{path} has pieces that go on after a space")
+        self.parts = re.compile(whole[0]).findall
         self.names, self.sizes = names, [len(x) for x in names]
         self.scores = {name: model.get_score(i) for name, i in self.ids.items()}
         self.automaton = ahocorasick.Automaton()
@@ -58,23 +70,54 @@ class PieceTokenizer:
         surfaces |= {i: bytes([b]) for b, i in self.byte_ids.items()}
         self.surfaces = pa.array([surfaces.get(i, b"") for i in range(len(names))], pa.large_binary())
         self.known: dict[str, bytes] = {}
+        self.merges = cache(self._merges)
         self.compatible = lru_cache(1 << 20)(self._compatible)
 
-    def _merged(self, text: str) -> list[str]:
-        """The pieces of a short text by the definition of BPE: merge the best pair, the first of equals, until none is left."""
-        parts = list(text)
+    def _merges(self, token: int) -> tuple[list[float], list[str], list[str]] | None:
+        """How BPE makes up a token from characters, or None if it makes something else of them.
+
+        The scores of the merges in order, and the first and the last part before each of
+        them. The best pair is merged first, the leftmost of equals.
+        """
+        parts, scores, firsts, lasts = list(self.names[token]), [], [], []
         while True:
+            firsts.append(parts[0])
+            lasts.append(parts[-1])
             pairs = [(-self.scores[x], i) for i, x in enumerate(map("".join, zip(parts, parts[1:], strict=False))) if x in self.scores]
             if not pairs:
-                return parts
-            at = min(pairs)[1]
+                return None if len(parts) > 1 else ([*scores, -math.inf], firsts, lasts)
+            cost, at = min(pairs)
+            scores.append(-cost)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def _compatible(self, left: int, right: int) -> bool:
-        pair = [self.names[left], self.names[right]]
-        return self._merged("".join(pair)) == pair
+        """Whether both tokens are made up before a pair across their border would be merged."""
+        one, other = self.merges(left), self.merges(right)
+        if one is None or other is None:
+            return False
+        i = j = 0
+        while True:
+            before, after = one[0][i], other[0][j]
+            across = self.scores.get(one[2][i] + other[1][j], -math.inf)
+            if across > before and across >= after:
+                return False
+            if before == after == -math.inf:
+                return True
+            i, j = (i + 1, j) if before >= after else (i, j + 1)
 
     def _encode_word(self, word: str) -> bytes:
+        parts = self.parts(word)
+        if len(parts) == 1:
+            found = self._encode_part(word)
+        else:
+            found = b"".join([self.known.get(x) or self._encode_word(x) for x in parts])
+        if len(word) <= CACHED_LENGTH:
+            if len(self.known) >= CACHED_WORDS:
+                self.known.clear()
+            self.known[word] = found
+        return found
+
+    def _encode_part(self, word: str) -> bytes:
         last = [-1] * (len(word) + 1)  # the last token of each prefix; -1 for a character without a piece
         sizes, compatible = self.sizes, self.compatible
         for end, token in self.automaton.iter(word):
@@ -91,16 +134,15 @@ class PieceTokenizer:
                 ids.append(last[end])
                 end -= sizes[last[end]]
         ids.reverse()
-        found = array("i", ids).tobytes()
-        if len(word) <= CACHED_LENGTH:
-            if len(self.known) >= CACHED_WORDS:
-                self.known.clear()
-            self.known[word] = found
-        return found
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as 32-bit numbers, without marks for begin and end."""
-        words = re.findall(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", self.model.normalize(text))
+        text = self.model.normalize(text)
+        if CUT in text or 2 * SPACE in text:
+            words = self.parts(text)
+        else:
+            words = text.replace(SPACE, CUT + SPACE).split(CUT)
         known, encode = self.known.get, self._encode_word
         return b"".join([known(x) or encode(x) for x in words])
 
