@@ -19,7 +19,7 @@ import math
 import re
 from array import array
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache, cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -37,7 +37,7 @@ DIVISIONS = (
     f"{SPACE}*[A-Za-zÀ-ɏ]+|{SPACE}*[^{SPACE}A-Za-zÀ-ɏ]+|{SPACE}+",
     f"{SPACE}*[^{SPACE}]+|{SPACE}+",
 )
-CACHED_WORDS, CACHED_LENGTH = 1_000_000, 32
+CACHED_WORDS, CACHED_LENGTH, CACHED_PAIRS = 400_000, 32, 1 << 18
 #: Bytes of text in work at a time.
 BATCH = 8 << 20
 
@@ -62,16 +62,21 @@ class PieceTokenizer:
         self.parts = re.compile(whole[0]).findall
         self.names, self.sizes = names, [len(x) for x in names]
         self.scores = {name: model.get_score(i) for name, i in self.ids.items()}
-        self.automaton = ahocorasick.Automaton()
-        for name, i in self.ids.items():
-            self.automaton.add_word(name, i)
-        self.automaton.make_automaton()
         surfaces = {i: name.replace(SPACE, " ").encode() for name, i in self.ids.items()}
         surfaces |= {i: bytes([b]) for b, i in self.byte_ids.items()}
         self.surfaces = pa.array([surfaces.get(i, b"") for i in range(len(names))], pa.large_binary())
         self.known: dict[str, bytes] = {}
         self.merges = cache(self._merges)
-        self.compatible = lru_cache(1 << 20)(self._compatible)
+        self.compatible = lru_cache(CACHED_PAIRS)(self._compatible)
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds all pieces in a text; decoding does without."""
+        automaton = ahocorasick.Automaton()
+        for name, i in self.ids.items():
+            automaton.add_word(name, i)
+        automaton.make_automaton()
+        return automaton
 
     def _merges(self, token: int) -> tuple[list[float], list[str], list[str]] | None:
         """How BPE makes up a token from characters, or None if it makes something else of them.
