@@ -167,8 +167,8 @@ def piece_tokenizer(path: str) -> PieceTokenizer:
     return PieceTokenizer(path)
 
 
-def encode(docs: DataFrame, model: str, end: bool = True) -> DataFrame:
-    """The token ids of every text: (doc, ids).
+def encode(docs: DataFrame, model: str, end: bool = True, decoded: bool = False) -> DataFrame:
+    """The token ids of every text: (doc, ids), and with ``decoded`` the text that they decode to: (doc, ids, text).
 
     ``doc`` has the columns of ``docs`` except the text, ``model`` is the path of a model
     file on every machine. With ``end``, the end mark follows each text. A null text
@@ -182,10 +182,14 @@ def encode(docs: DataFrame, model: str, end: bool = True) -> DataFrame:
             found = [tokenizer.encode(x or "") + mark for x in batch.column("text").to_pylist()]
             offsets = np.cumsum([0] + [len(x) // 4 for x in found]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), ids], ["doc", "ids"])
+            texts = [tokenizer.decode(ids)] if decoded else []
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), ids, *texts], schema.names)
 
     rows = beside_text(docs)
-    return rows.mapInArrow(compute, StructType([rows.schema["doc"]]).add("ids", ArrayType(IntegerType())))
+    schema = StructType([rows.schema["doc"]]).add("ids", ArrayType(IntegerType()))
+    if decoded:
+        schema = schema.add("text", StringType())
+    return rows.mapInArrow(compute, schema)
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:

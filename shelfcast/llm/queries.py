@@ -108,7 +108,7 @@ def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of every document's piece ids and of the text that they decode to."""
     model = tokenizer_path(PIECE_MODEL)
-    decoded = piece_bpe.decode(piece_bpe.encode(read_documents(spark, tables).select("doc_id", "text"), model), model)
+    decoded = piece_bpe.encode(read_documents(spark, tables).select("doc_id", "text"), model, decoded=True)
     listed = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select(
         "doc.doc_id", F.size("ids").cast("long").alias("n_tokens"),

@@ -22,6 +22,8 @@ def test_ids_and_texts_match_the_library(make_docs, model):
     texts += [None, "<s>", "</s><0x0A>", "a" * 50_000, "no end " * 20_000, "中文" * 5_000]
     docs = make_docs(list(enumerate(texts))).withColumnRenamed("lang", "ids")
     found = {r.doc.doc_id: r for r in piece_bpe.decode(piece_bpe.encode(docs, model), model).collect()}
+    at_once = {r.doc.doc_id: (r.ids, r.text) for r in piece_bpe.encode(docs, model, decoded=True).collect()}
+    assert at_once == {i: (r.ids, r.text) for i, r in found.items()}
     library = SentencePieceProcessor(model_file=model)
     assert len(found) == len(texts)
     for i, text in enumerate(texts):
