@@ -103,7 +103,7 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8192) -> Data
 
     ``labels`` has (doc_id, toxic 0 or 1); the model learns from at most ``most`` toxic
     and as many other documents, which count in the fit for as many as there are. ``severity`` is the expected grade, 0 to 3, ``grade``
-    the likeliest one, and ``toxic`` whether a grade above 0 is likelier than not. A
+    the median one, and ``toxic`` whether a grade above 0 is likelier than not. A
     null text counts as empty. Without labels everything has severity 0.
     """
     labelled = labels.where("toxic in (0, 1)")
@@ -134,9 +134,8 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8192) -> Data
             if model:
                 scores = [float(model.weights[word_numbers(x)].sum()) if x else 0.0 for x in utf8(batch)]
                 over = model.above(np.array(scores))
-            ends = np.concatenate([np.ones((len(over), 1)), over, np.zeros((len(over), 1))], 1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(over.sum(1)), pa.array((-np.diff(ends)).argmax(1).astype(np.int32)),
+                [batch.column("doc_id"), pa.array(over.sum(1)), pa.array((over >= 0.5).sum(1).astype(np.int32)),
                  pa.array(over[:, 0] >= 0.5)],
                 ["doc_id", "severity", "grade", "toxic"],
             )
