@@ -49,25 +49,28 @@ def _write_round(df: DataFrame, base: str, index: int) -> DataFrame:
 
 
 def reachable_nodes(roots: DataFrame, edges: DataFrame) -> DataFrame:
-    """Distinct ``node_id`` reachable from ``roots.node_id`` (each root reaches itself)."""
+    """Distinct ``node_id`` reachable from ``roots.node_id`` (each root reaches itself).
+
+    Further columns of ``roots`` keep searches apart: each of their values has its own nodes.
+    """
     spark: SparkSession = roots.sparkSession
     base = scratch_path(spark, "bom-reach")
     follow = materialize(_proper_edges(edges), "bom-edge-pairs")
-    frontier = _write_round(roots.select("node_id").distinct(), base, 0)
+    frontier = _write_round(roots.distinct(), base, 0)
     index = 0
     while True:
         seen = spark.read.schema(frontier.schema).parquet(base)
         step = (
             frontier.join(follow, frontier["node_id"] == follow["parent_id"])
-            .select(F.col("child_id").alias("node_id"))
+            .select(*[F.col("child_id" if c == "node_id" else c).alias(c) for c in roots.columns])
             .distinct()
-            .join(seen, "node_id", "left_anti")
+            .join(seen, roots.columns, "left_anti")
         )
         index += 1
         frontier = _write_round(step, base, index)
         if frontier.limit(1).count() == 0:
             break
-    return spark.read.schema(frontier.schema).parquet(base).select("node_id")
+    return spark.read.schema(frontier.schema).parquet(base).select(*roots.columns)
 
 
 def _trimmed(edges: DataFrame) -> DataFrame:

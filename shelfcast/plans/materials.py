@@ -16,7 +16,7 @@ from shelfcast.scratch import materialize
 from shelfcast.sources.catalog import replace_partition
 from shelfcast.sources.tables import read_bom_edges, read_composition_rows, read_products
 
-INTEGER_TEXT = r"^-?[0-9]+\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 BOM_SLICE = 0
 
 
