@@ -9,10 +9,13 @@ step ``s``::
     stop after step t >= 2 when |theta_t - theta_{t-1}| < tol * max(|theta_t|, 1)
 
 No regularisation and no standardisation; this is deliberately not least squares, since
-the schedule stops far from the optimum. Training runs in ``mapInArrow``: each Arrow batch
-holds many series, which are stepped together as one ``(batch, n, 11)`` tensor with a
-per-series stop mask, so the work is vectorised across series and spread over all tasks.
-Scoring and the training error are Spark expressions over the packed rows.
+the schedule stops far from the optimum. The sum over the points equals ``A theta - c`` with
+``A = sum(x x')`` and ``c = sum(y x)``, which are computed once per series, so a step does not
+read the points again. Training runs in ``mapInArrow``: ``SERIES_AT_ONCE`` series are stepped
+together, whatever the size of the Arrow batch, and a batch serves all step sizes. The work is
+vectorised across series and spread over all tasks, and a Python worker's memory does not grow
+with the number of series. Scoring and the training error are Spark expressions over the packed
+rows.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from pyspark.sql import types as T
 from shelfcast.functions.numbers import dot
 
 N_FEATURES = 10
+SERIES_AT_ONCE = 512
 DEFAULT_TOL = 0.001
 
 # The training function runs in the executors' Python workers. Shipping this module's
@@ -48,59 +52,63 @@ def gradient_descent(
     steps each model ran. Diverging models keep their NaN or infinite values.
     """
     batch, n, d = x.shape
-    ones = np.ones((batch, n, 1), dtype=np.float64)
-    design = np.concatenate([x, ones], axis=2)
-    theta = np.zeros((batch, d + 1), dtype=np.float64)
-    theta[:, d] = 1.0
+    design = np.concatenate([x, np.ones((batch, n, 1))], axis=2)
+    across = design.transpose(0, 2, 1)
+    # The series are the last axis from here on, so that each operation runs along them.
+    products = np.ascontiguousarray((across @ design).transpose(1, 2, 0)) / n
+    targets = np.ascontiguousarray((across @ y[:, :, None])[:, :, 0].T) / n
+    theta = np.zeros((d + 1, batch))
+    theta[d] = 1.0
     used = np.zeros(batch, dtype=np.int32)
-    active = np.ones(batch, dtype=bool)
+    active, current = np.arange(batch), theta.copy()
     with np.errstate(all="ignore"):
         for t in range(1, iterations + 1):
-            if not active.any():
-                break
-            idx = np.flatnonzero(active)
-            th = theta[idx]
-            dm = design[idx]
-            residual = np.einsum("bnk,bk->bn", dm, th) - y[idx]
-            gradient = np.einsum("bn,bnk->bk", residual, dm) / n
-            updated = th - (steps[idx] / np.sqrt(t))[:, None] * gradient
-            theta[idx] = updated
-            used[idx] = t
+            gradient = (products * current[:, None]).sum(axis=0) - targets
+            updated = current - steps / np.sqrt(t) * gradient
+            theta[:, active] = updated
+            used[active] = t
             if t >= 2 and tol > 0:
-                change = np.linalg.norm(updated - th, axis=1)
-                bound = tol * np.maximum(np.linalg.norm(updated, axis=1), 1.0)
-                active[idx[change < bound]] = False
-    return theta, used
+                change = np.linalg.norm(updated - current, axis=0)
+                going = ~(change < tol * np.maximum(np.linalg.norm(updated, axis=0), 1.0))
+                if not going.any():
+                    break
+                if not going.all():
+                    active, steps, updated = active[going], steps[going], updated[:, going]
+                    products, targets = products[:, :, going], targets[:, going]
+            current = updated
+    return theta.T, used
+
+
+def _lists(values: pa.Array, length: int) -> pa.ListArray:
+    """``values`` cut into lists of ``length``."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, length, dtype=np.int32)), values)
 
 
 def _fit_batches(
-    batches: Iterator[pa.RecordBatch], iterations: int, tol: float
+    batches: Iterator[pa.RecordBatch], steps: Sequence[float], iterations: int, tol: float
 ) -> Iterator[pa.RecordBatch]:
+    """Append ``models``: per series a list with one model for each step size."""
     for batch in batches:
-        rows = batch.num_rows
-        if rows == 0:
-            continue
-        x_train = batch.column("x_train")
-        y_train = batch.column("y_train")
-        y = y_train.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(rows, -1)
-        n = y.shape[1]
-        x = (
-            x_train.flatten()
-            .to_numpy(zero_copy_only=False)
-            .astype(np.float64)
-            .reshape(rows, n, -1)
-        )
-        steps = batch.column("step_size").to_numpy(zero_copy_only=False).astype(np.float64)
-        theta, used = gradient_descent(x, y, steps, iterations, tol)
-        d = x.shape[2]
-        offsets = pa.array(np.arange(0, rows * d + 1, d, dtype=np.int32))
-        weights = pa.ListArray.from_arrays(offsets, pa.array(theta[:, :d].reshape(-1)))
-        columns = [batch.column(i) for i in range(batch.num_columns)]
-        names = list(batch.schema.names)
-        yield pa.RecordBatch.from_arrays(
-            columns + [weights, pa.array(theta[:, d]), pa.array(used)],
-            names + ["weights", "intercept", "iterations_used"],
-        )
+        for start in range(0, batch.num_rows, SERIES_AT_ONCE):
+            part = batch.slice(start, SERIES_AT_ONCE)
+            rows = part.num_rows
+            y = part.column("y_train").flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
+            x = part.column("x_train").flatten().to_numpy(zero_copy_only=False).reshape(*y.shape, -1)
+            fits = [gradient_descent(x, y, np.full(rows, step), iterations, tol) for step in steps]
+            theta = np.stack([fit[0] for fit in fits], axis=1).reshape(rows * len(steps), -1)
+            used = np.stack([fit[1] for fit in fits], axis=1).reshape(-1)
+            models = pa.StructArray.from_arrays(
+                [
+                    pa.array(np.tile(np.array(steps, dtype=np.float64), rows)),
+                    _lists(pa.array(theta[:, :-1].reshape(-1)), theta.shape[1] - 1),
+                    pa.array(theta[:, -1]),
+                    pa.array(used),
+                ],
+                ["step_size", "weights", "intercept", "iterations_used"],
+            )
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns, _lists(models, len(steps))], [*part.schema.names, "models"]
+            )
 
 
 def fit_models(
@@ -111,20 +119,20 @@ def fit_models(
     ``packed`` comes from ``features.pack_examples``. Adds ``step_size``, ``weights``
     (array of 10), ``intercept`` and ``iterations_used``.
     """
-    with_steps = packed.select(
-        "*", F.explode(F.array(*[F.lit(float(s)) for s in steps])).alias("step_size")
-    )
-    schema = T.StructType(
-        with_steps.schema.fields
-        + [
+    steps = [float(s) for s in steps]
+    iterations = int(iterations)
+    tol = float(tol)
+    model = T.StructType(
+        [
+            T.StructField("step_size", T.DoubleType()),
             T.StructField("weights", T.ArrayType(T.DoubleType())),
             T.StructField("intercept", T.DoubleType()),
             T.StructField("iterations_used", T.IntegerType()),
         ]
     )
-    iterations = int(iterations)
-    tol = float(tol)
-    return with_steps.mapInArrow(lambda it: _fit_batches(it, iterations, tol), schema)
+    schema = T.StructType(packed.schema.fields + [T.StructField("models", T.ArrayType(model))])
+    fitted = packed.mapInArrow(lambda it: _fit_batches(it, steps, iterations, tol), schema)
+    return fitted.select(*packed.columns, F.inline("models"))
 
 
 def score(models: DataFrame) -> DataFrame:

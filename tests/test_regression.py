@@ -1,8 +1,11 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from fixtures import AS_OF, forecast_products, forecast_sales
 
-from shelfcast.operators.regression import gradient_descent
+from shelfcast.operators.regression import _fit_batches, gradient_descent
 from shelfcast.plans.forecast import ForecastParams, sales_forecast
 from shelfcast.sources.tables import read_sales
 
@@ -35,6 +38,21 @@ def test_zero_tolerance_runs_every_step():
     assert used[0] == 40
 
 
+def test_training_memory_does_not_grow_with_the_batch():
+    def peak(series):
+        rng = np.random.default_rng(5)
+        x, y = pa.array(list(rng.random((series, 300)))), pa.array(list(rng.random((series, 30))))
+        batch = pa.RecordBatch.from_arrays([x, y], ["x_train", "y_train"])
+        tracemalloc.start()
+        models = sum(len(part.column("models").flatten()) for part in _fit_batches(iter([batch]), [0.1, 1.0], 3, 0.001))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert models == 2 * series
+        return most
+
+    assert peak(6000) < 1.2 * peak(1000)
+
+
 @pytest.fixture(scope="module")
 def forecast(spark):
     sales = read_sales(spark, forecast_sales(spark))
