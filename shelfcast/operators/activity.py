@@ -29,10 +29,14 @@ def valid_products(products: DataFrame) -> DataFrame:
 
 
 def dated_sales(sales: DataFrame, begin: dt.date, end: dt.date) -> DataFrame:
-    """Sales rows whose parsed day lies in ``[begin, end)``; the text prefilter comes first."""
-    return sales.filter(stored_day_range(F.col("create_date"), begin, end)).filter(
-        F.col("sale_date").isNotNull() & day_range(F.col("sale_date"), begin, end)
-    )
+    """Sales rows whose parsed day lies in ``[begin, end)``; the text prefilter comes first.
+
+    Spark parses the text again wherever the day is mentioned, so both ends of the range are
+    tested at once, by the day's distance from the middle. A row without a day fails the test.
+    """
+    days = (end - begin).days
+    since = F.datediff("sale_date", F.lit(begin))
+    return sales.filter(stored_day_range(F.col("create_date"), begin, end)).filter(F.abs(2 * since - (days - 1)) < days)
 
 
 def recent_positive_sales(sales: DataFrame, as_of: dt.date) -> DataFrame:

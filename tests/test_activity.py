@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from fixtures import AS_OF, forecast_products, forecast_sales
 from pyspark.sql import functions as F
@@ -59,3 +61,14 @@ def test_recent_rows_exclude_run_day_and_nulls(spark):
     product2 = recent.filter(F.col("product_id") == 2).collect()
     assert len(product2) == 19 and all(r["count"] == 1.0 for r in product2)
     assert recent.filter(F.col("sale_date") >= AS_OF).count() == 0
+
+
+def test_the_stored_day_is_parsed_once_to_select_rows(spark, capsys):
+    rows = spark.range(12).selectExpr(
+        "id AS product_id", "1.0D AS count", "cast(date_add(DATE'2024-02-26', cast(id AS int)) AS string) AS create_date",
+        "0 AS pt", "timestamp'2024-04-01 00:00:00' AS update_time",
+    )
+    chosen = activity.dated_sales(read_sales(spark, rows), dt.date(2024, 2, 28), dt.date(2024, 3, 2))
+    assert sorted(str(r.sale_date) for r in chosen.collect()) == ["2024-02-28", "2024-02-29", "2024-03-01"]
+    chosen.select("product_id").explain()
+    assert capsys.readouterr().out.count("RLIKE") == 1
